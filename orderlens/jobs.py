@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, rfm
-from orderlens.plans import reports
+from orderlens.plans import dashboard, reports
 from orderlens.sources.feed import raw_feed
 
 
@@ -126,3 +126,72 @@ def customer_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_value_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.high_value_cutoff(Workload(spark, data_dir).customers)
+
+
+# --- dashboard datasets -----------------------------------------------------
+
+def category_style_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.category_style_treemap(Workload(spark, data_dir).transactions)
+
+
+def revenue_hierarchy(spark: SparkSession, data_dir: str, category: str = "") -> DataFrame:
+    leaves = dashboard.category_style_treemap(Workload(spark, data_dir).transactions)
+    return dashboard.revenue_hierarchy(leaves, category)
+
+
+def customers_scatter(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return dashboard.customers_scatter(Workload(spark, data_dir).customers, seed=seed)
+
+
+def segment_scatter_series(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    sample = dashboard.customers_scatter(Workload(spark, data_dir).customers, seed=seed)
+    return dashboard.segment_scatter_series(sample)
+
+
+def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_states(reports.state_spend(Workload(spark, data_dir).transactions))
+
+
+def top_cancellation_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_cancellation_states(
+        reports.cancellation_by_state(Workload(spark, data_dir).cancelled))
+
+
+def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workload(spark, data_dir)
+    return dashboard.top_anomalies(reports.anomalous_customers(w.transactions, w.customers))
+
+
+def category_product_slice(spark: SparkSession, data_dir: str, category: str = "") -> DataFrame:
+    top = reports.top_products(Workload(spark, data_dir).products)
+    return dashboard.category_product_slice(top, category)
+
+
+def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.segment_counts(Workload(spark, data_dir).customers)
+
+
+def category_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.category_list(reports.category_spend(Workload(spark, data_dir).transactions))
+
+
+def country_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.country_revenue_share(
+        reports.country_spend(Workload(spark, data_dir).transactions))
+
+
+def segment_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.segment_customer_share(
+        reports.customer_segments(Workload(spark, data_dir).customers))
+
+
+def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workload(spark, data_dir)
+    return dashboard.risk_summary(reports.anomalous_customers(w.transactions, w.customers),
+                                  reports.kpis(w.transactions, w.cancelled),
+                                  reports.cancellation_by_state(w.cancelled))
+
+
+def monthly_order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.monthly_order_labels(
+        reports.monthly_revenue(Workload(spark, data_dir).transactions))
