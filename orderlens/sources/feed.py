@@ -11,11 +11,9 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.text import null_na_tokens
-from orderlens.schemas import RAW_FEED_SCHEMA, RAW_TEXT_COLUMNS, REQUIRED_COLUMNS
+from orderlens.schemas import NA_TOKENS, RAW_TEXT_COLUMNS, REQUIRED_COLUMNS
 from orderlens.sources.catalog import table_path
 
 
@@ -34,6 +32,12 @@ def _is_stray(name: str) -> bool:
     return name == "index" or name.startswith("Unnamed") or re.fullmatch(r"_c\d+", name) is not None
 
 
+def _sql_text(name: str) -> str:
+    quoted = "`" + name.replace("`", "``") + "`"
+    tokens = ", ".join("'" + t.replace("'", "\\'") + "'" for t in [""] + NA_TOKENS)
+    return f"CASE WHEN CAST({quoted} AS STRING) IN ({tokens}) THEN NULL ELSE CAST({quoted} AS STRING) END"
+
+
 def normalize_feed(df: DataFrame, row_order_column: str = "index") -> DataFrame:
     """Normalise a feed DataFrame of any header spelling into the raw schema.
 
@@ -41,6 +45,8 @@ def normalize_feed(df: DataFrame, row_order_column: str = "index") -> DataFrame:
     ``row_order``; other stray columns are dropped; names are normalised;
     required columns are checked; known text columns that are absent (the
     optional ones) are added as nulls; NA tokens become null in text columns.
+    The projection is a single SQL select list, so it compiles into the scan's
+    code-generated stage.
     """
     renamed = []
     row_order = None
@@ -56,26 +62,32 @@ def normalize_feed(df: DataFrame, row_order_column: str = "index") -> DataFrame:
     if missing:
         raise MissingColumnsError(f"feed is missing required columns: {', '.join(missing)}")
     by_name = {new: old for old, new in renamed}
-    cols = [
-        (F.col(f"`{row_order}`").cast("bigint") if row_order else F.lit(None).cast("bigint")).alias("row_order")
-    ]
+    exprs = [f"CAST(`{row_order}` AS BIGINT) AS row_order" if row_order
+             else "CAST(NULL AS BIGINT) AS row_order"]
     for c in RAW_TEXT_COLUMNS:
-        if c in by_name:
-            cols.append(null_na_tokens(F.col(f"`{by_name[c]}`").cast("string")).alias(c))
-        else:
-            cols.append(F.lit(None).cast("string").alias(c))
-    if "exported_at" in by_name:
-        cols.append(F.col(f"`{by_name['exported_at']}`").cast(T.TimestampNTZType()).alias("exported_at"))
-    else:
-        cols.append(F.lit(None).cast(T.TimestampNTZType()).alias("exported_at"))
-    return df.select(*cols)
+        exprs.append(f"{_sql_text(by_name[c])} AS {c}" if c in by_name
+                     else f"CAST(NULL AS STRING) AS {c}")
+    exprs.append(f"CAST(`{by_name['exported_at']}` AS TIMESTAMP_NTZ) AS exported_at"
+                 if "exported_at" in by_name else "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at")
+    return df.selectExpr(*exprs)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a feed that arrives in fewer splits than the session has
+    task slots (for example one large unsplittable file), so row-local
+    cleaning uses every core.  A feed of many files is left untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet order feed with a fixed all-text schema and normalise it.
+    """Read a Parquet order feed as text and normalise it.
 
-    Only the file footers are consulted for the header names; the data is then
-    read with every feed column declared as text (``index`` as bigint and
+    Only the file footers are consulted, for the header names; the data is
+    then read with every column declared as text (``index`` as bigint and
     ``exported_at`` as a timestamp), never with inferred types.
     """
     present = spark.read.parquet(path).columns
@@ -87,7 +99,8 @@ def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
             fields.append(T.StructField(name, T.TimestampNTZType()))
         else:
             fields.append(T.StructField(name, T.StringType()))
-    return normalize_feed(spark.read.schema(T.StructType(fields)).parquet(path))
+    fixed = spark.read.schema(T.StructType(fields)).parquet(path)
+    return spread(normalize_feed(fixed))
 
 
 def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -101,7 +114,7 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
               .option("inferSchema", False).option("multiLine", multi_line)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("nullValue", None).option("emptyValue", ""))
-    return normalize_feed(reader.csv(path))
+    return spread(normalize_feed(reader.csv(path)))
 
 
 def raw_feed(spark: SparkSession, data_dir: str, table: str = "order_lines") -> DataFrame:
@@ -110,4 +123,4 @@ def raw_feed(spark: SparkSession, data_dir: str, table: str = "order_lines") ->
 
 
 __all__ = ["MissingColumnsError", "normalize_feed", "normalize_header", "raw_feed",
-           "read_feed_csv", "read_feed_parquet", "RAW_FEED_SCHEMA"]
+           "read_feed_csv", "read_feed_parquet", "spread"]
