@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, rfm
-from orderlens.plans import dashboard, reports
+from orderlens.plans import analysis, dashboard, reports
+from orderlens.sources.catalog import read_table
 from orderlens.sources.feed import raw_feed
 
 
@@ -45,6 +46,9 @@ class Workload:
     def customers(self) -> DataFrame:
         return self._get("customers", lambda: rfm.customer_rfm(self.transactions))
 
+    def table(self, name: str) -> DataFrame:
+        return self._get("table:" + name, lambda: read_table(self.spark, self.data_dir, name))
+
     @property
     def products(self) -> DataFrame:
         return self._get("products", lambda: reports.product_summary(self.transactions))
@@ -195,3 +199,79 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.monthly_order_labels(
         reports.monthly_revenue(Workload(spark, data_dir).transactions))
+
+
+# --- further analyses -------------------------------------------------------
+
+def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.weekday_revenue(Workload(spark, data_dir).transactions)
+
+
+def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.monthly_category_revenue(Workload(spark, data_dir).transactions)
+
+
+def fulfilment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.fulfilment_mix(Workload(spark, data_dir).transactions)
+
+
+def category_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workload(spark, data_dir)
+    return analysis.category_cancellation_rate(w.transactions, w.cancelled)
+
+
+def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.purchase_intervals(Workload(spark, data_dir).transactions)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.cohort_retention(Workload(spark, data_dir).transactions)
+
+
+def daily_revenue_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.daily_revenue_rolling(Workload(spark, data_dir).transactions)
+
+
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = cleaning.kept_lines(Workload(spark, data_dir).raw, extra_columns=["exported_at"])
+    return analysis.late_line_report(lines)
+
+
+def state_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.state_name_variants(Workload(spark, data_dir).raw)
+
+
+def canonical_state_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workload(spark, data_dir)
+    return analysis.canonical_state_spend(w.transactions, w.table("pin_directory"))
+
+
+def unlisted_sku_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workload(spark, data_dir)
+    return analysis.unlisted_sku_lines(w.transactions, w.table("sku_listings"))
+
+
+def price_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workload(spark, data_dir)
+    return analysis.price_at_order(w.transactions, w.table("sku_listings"))
+
+
+def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.current_listings(Workload(spark, data_dir).table("sku_listings"))
+
+
+def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.duplicate_lines(Workload(spark, data_dir).raw)
+
+
+def promotion_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = cleaning.kept_lines(Workload(spark, data_dir).raw, extra_columns=["promotion_ids"])
+    return analysis.promotion_revenue(lines)
+
+
+def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.feed_profile(Workload(spark, data_dir).raw)
+
+
+def update_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.update_arrival_lag(Workload(spark, data_dir).table("status_updates"))
