@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, rfm
+from orderlens.operators import cleaning, itemsets, rfm, sketches
 from orderlens.plans import analysis, dashboard, reports
 from orderlens.sources.catalog import read_table
 from orderlens.sources.feed import raw_feed
@@ -275,3 +275,25 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.update_arrival_lag(Workload(spark, data_dir).table("status_updates"))
+
+
+# --- approximate and mined summaries ----------------------------------------
+
+def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_monthly_customers(Workload(spark, data_dir).transactions)
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(Workload(spark, data_dir).transactions)
+
+
+def frequent_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.frequent_skus(Workload(spark, data_dir).transactions)
+
+
+def category_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.001) -> DataFrame:
+    return itemsets.frequent_itemsets(Workload(spark, data_dir).transactions, "category", min_support)
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return itemsets.top_pairs(Workload(spark, data_dir).transactions, "style", 100)
