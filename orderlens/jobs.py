@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, itemsets, rfm, sketches
-from orderlens.plans import analysis, dashboard, reports
+from orderlens.plans import analysis, dashboard, refresh, reports
+from orderlens.session import scratch_path
 from orderlens.sources.catalog import read_table
 from orderlens.sources.feed import raw_feed
 
@@ -297,3 +298,23 @@ def category_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return itemsets.top_pairs(Workload(spark, data_dir).transactions, "style", 100)
+
+
+# --- batch refresh, export and stored layout --------------------------------
+# These write under a new folder inside the cluster's shared folder.
+
+def order_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = scratch_path(spark, "warehouse")
+    return refresh.order_feed_refresh(spark, Workload(spark, data_dir).raw, warehouse)
+
+
+def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = scratch_path(spark, "warehouse")
+    refresh.order_feed_refresh(spark, Workload(spark, data_dir).raw, warehouse)
+    tables = refresh.stored_tables(spark, warehouse)
+    return refresh.report_export(spark, tables, scratch_path(spark, "export"))
+
+
+def partitioned_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = scratch_path(spark, "transactions")
+    return refresh.partitioned_table_write(spark, Workload(spark, data_dir).transactions, path)
