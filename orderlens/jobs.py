@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, itemsets, rfm, sketches
-from orderlens.plans import analysis, dashboard, refresh, reports
+from orderlens.plans import analysis, dashboard, migration, refresh, reports
 from orderlens.session import scratch_path
 from orderlens.sources.catalog import read_table
 from orderlens.sources.feed import raw_feed
@@ -318,3 +318,7 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitioned_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "transactions")
     return refresh.partitioned_table_write(spark, Workload(spark, data_dir).transactions, path)
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return migration.segment_migration(Workload(spark, data_dir).transactions)

@@ -58,6 +58,26 @@ def global_rank(df: DataFrame, order_by: list[str], rank_col: str = "rank",
     return ranked.drop("_pid", "_idx", "_pos", "_offset", "_total")
 
 
+def rank_within_groups(df: DataFrame, group_cols: list[str], order_by: list[str],
+                       rank_col: str = "rank", size_col: str = "group_size",
+                       num_partitions: int | None = None) -> DataFrame:
+    """Add ``rank_col`` = 1..n within each group of ``group_cols`` in ascending
+    ``order_by`` order, and ``size_col`` = n of the row's group.
+
+    One global rank over (groups, ordering) does the work; a row's rank in
+    its group is its global rank minus the rows of all earlier groups.  A
+    group as large as the whole input is still split across partitions.
+    """
+    if not group_cols:
+        return global_rank(df, order_by, rank_col, size_col, num_partitions)
+    ranked = global_rank(df, group_cols + order_by, "_grank", None, num_partitions)
+    sizes = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(size_col),
+                                            F.min("_grank").alias("_first"))
+    return (ranked.join(sizes, group_cols)
+            .withColumn(rank_col, (F.col("_grank") - F.col("_first") + 1).cast("bigint"))
+            .drop("_grank", "_first"))
+
+
 def quintile_score(rank: Column | str, n: Column | str, bins: int = 5) -> Column:
     """Bin ranks 1..n into ``bins`` equal-frequency bins at interpolated edges.
 
@@ -74,29 +94,32 @@ def quintile_score(rank: Column | str, n: Column | str, bins: int = 5) -> Column
 
 
 def interpolated_percentile(ranked: DataFrame, value_col: str, rank_col: str, total_col: str,
-                            numerator: int = 4, denominator: int = 5) -> DataFrame:
+                            numerator: int = 4, denominator: int = 5,
+                            group_cols: list[str] | None = None) -> DataFrame:
     """Exact linearly interpolated percentile p = numerator/denominator of
-    ``value_col`` from rows that already carry their ascending rank and n.
+    ``value_col`` from rows that already carry their ascending rank and n
+    (within ``group_cols`` when given).
 
     With h = p(n-1): v[floor h] + frac(h) * (v[ceil h] - v[floor h]), where
     frac(h) = (numerator(n-1) mod denominator) / denominator, so a decimal
-    value column gives an exact decimal cutoff.  Returns one row with columns
-    ``cutoff`` and ``n`` (no row when there is no input).
+    value column gives an exact decimal cutoff.  Returns one row per group
+    with the group columns, ``cutoff`` and ``n`` (no row for an empty input).
     """
+    group_cols = group_cols or []
     n = F.col(total_col)
     scaled = F.lit(numerator) * (n - 1)
     lo = F.call_function("div", scaled, F.lit(denominator)) + 1
     hi = lo + F.when(scaled % denominator == 0, F.lit(0)).otherwise(F.lit(1))
     frac_num = scaled % denominator
     picked = ranked.filter((F.col(rank_col) == lo) | (F.col(rank_col) == hi))
-    agg = picked.groupBy().agg(
+    agg = picked.groupBy(*group_cols).agg(
         F.max(F.when(F.col(rank_col) == lo, F.col(value_col))).alias("_v_lo"),
         F.max(F.when(F.col(rank_col) == hi, F.col(value_col))).alias("_v_hi"),
         F.max(frac_num).alias("_frac"),
         F.max(n).alias("n"),
     )
     cutoff = F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * F.col("_frac") / F.lit(denominator)
-    return agg.filter(F.col("n").isNotNull()).select(cutoff.alias("cutoff"), "n")
+    return agg.filter(F.col("n").isNotNull()).select(*group_cols, cutoff.alias("cutoff"), "n")
 
 
 def row_position(df: DataFrame, order_by: list[str]) -> DataFrame:

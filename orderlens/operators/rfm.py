@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.ranking import global_rank, interpolated_percentile, quintile_score
+from orderlens.operators.ranking import (
+    global_rank, interpolated_percentile, quintile_score, rank_within_groups,
+)
 from orderlens.session import checkpointed
 
 SEGMENT_CHAMPIONS = "Champions"
@@ -69,34 +71,49 @@ def segment_label(r, f, m):
 
 
 def score_customers(metrics: DataFrame, bins: int = 5,
-                    high_value_share: tuple[int, int] = (4, 5)) -> tuple[DataFrame, DataFrame]:
-    """Score customer metrics; returns (customers, cutoff row).
+                    high_value_share: tuple[int, int] = (4, 5),
+                    group_cols: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Score customer metrics; returns (customers, cutoff rows).
 
     ``metrics`` needs customer_id, recency_days, frequency, monetary and the
-    location columns.  Each metric is ranked 1..n ascending with ties broken by
-    customer_id as text, then binned into quintiles; recency is scored as
-    ``6 - q`` so recent customers score high.  ``is_high_value`` marks spend
-    at or above the interpolated percentile ``high_value_share``.
+    location columns (plus ``group_cols``, which score each group -- for
+    example each snapshot date -- on its own).  Each metric is ranked 1..n
+    ascending with ties broken by customer_id as text, then binned into
+    quintiles; recency is scored as ``6 - q`` so recent customers score
+    high.  ``is_high_value`` marks spend at or above the interpolated
+    percentile ``high_value_share`` of the customer's group.
+
+    The three rankings share one range shuffle: the metrics are unpivoted to
+    (metric, value, customer) rows and ranked within each metric.
     """
+    group_cols = group_cols or []
     base = checkpointed(metrics)
-    by_recency = global_rank(base.select("customer_id", "recency_days"),
-                             ["recency_days", "customer_id"], rank_col="_r_rank", total_col="_n")
-    by_frequency = global_rank(base.select("customer_id", "frequency"),
-                               ["frequency", "customer_id"], rank_col="_f_rank")
-    by_monetary = global_rank(base.select("customer_id", "monetary"),
-                              ["monetary", "customer_id"], rank_col="_m_rank", total_col="_n")
-    cutoff = interpolated_percentile(by_monetary, "monetary", "_m_rank", "_n",
+    long = base.select(*group_cols, "customer_id", F.explode(F.array(
+        F.struct(F.lit("r").alias("metric"), F.col("recency_days").cast("decimal(38,4)").alias("value")),
+        F.struct(F.lit("f").alias("metric"), F.col("frequency").cast("decimal(38,4)").alias("value")),
+        F.struct(F.lit("m").alias("metric"), F.col("monetary").cast("decimal(38,4)").alias("value")),
+    )).alias("_x")).select(*group_cols, "customer_id", "_x.metric", "_x.value")
+    ranked = rank_within_groups(long, ["metric"] + group_cols, ["value", "customer_id"],
+                                rank_col="_rank", size_col="_n")
+    ranked = checkpointed(ranked)
+    by_monetary = ranked.filter(F.col("metric") == "m")
+    cutoff = interpolated_percentile(by_monetary, "value", "_rank", "_n",
                                      numerator=high_value_share[0],
-                                     denominator=high_value_share[1])
-    cutoff_value = cutoff.select("cutoff").scalar()
-    scored = (base
-              .join(by_recency.select("customer_id", "_r_rank", "_n"), "customer_id")
-              .join(by_frequency.select("customer_id", "_f_rank"), "customer_id")
-              .join(by_monetary.select("customer_id", "_m_rank"), "customer_id"))
+                                     denominator=high_value_share[1], group_cols=group_cols)
+    scores = ranked.groupBy(*group_cols, "customer_id").agg(
+        F.max(F.when(F.col("metric") == "r", quintile_score("_rank", "_n", bins))).alias("_q_r"),
+        F.max(F.when(F.col("metric") == "f", quintile_score("_rank", "_n", bins))).alias("_q_f"),
+        F.max(F.when(F.col("metric") == "m", quintile_score("_rank", "_n", bins))).alias("_q_m"))
+    scored = base.join(scores, group_cols + ["customer_id"])
+    if group_cols:
+        scored = scored.join(cutoff.select(*group_cols, F.col("cutoff").alias("_cutoff")), group_cols)
+        cutoff_value = F.col("_cutoff")
+    else:
+        cutoff_value = cutoff.select("cutoff").scalar()
     scored = scored.withColumns({
-        "r_score": (F.lit(bins + 1) - quintile_score("_r_rank", "_n", bins)).cast("int"),
-        "f_score": quintile_score("_f_rank", "_n", bins),
-        "m_score": quintile_score("_m_rank", "_n", bins),
+        "r_score": (F.lit(bins + 1) - F.col("_q_r")).cast("int"),
+        "f_score": F.col("_q_f").cast("int"),
+        "m_score": F.col("_q_m").cast("int"),
     })
     scored = scored.withColumns({
         "rfm_score": F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
@@ -105,7 +122,7 @@ def score_customers(metrics: DataFrame, bins: int = 5,
         "segment": segment_label("r_score", "f_score", "m_score"),
         "is_high_value": (F.col("monetary") >= cutoff_value).cast("int"),
     })
-    return scored.select(*CUSTOMER_COLUMNS), cutoff
+    return scored.select(*group_cols, *CUSTOMER_COLUMNS), cutoff
 
 
 def customer_rfm(transactions: DataFrame, bins: int = 5) -> DataFrame:

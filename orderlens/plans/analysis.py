@@ -404,3 +404,9 @@ SELECT carrier, count(*) AS events,
 FROM (SELECT carrier, (epoch_us(received_at) - epoch_us(event_at)) / 3.6e9 AS lag
       FROM (SELECT DISTINCT ON (update_id) * FROM status_updates))
 GROUP BY carrier ORDER BY carrier NULLS LAST"""
+
+_PROFILE_COLUMNS = ["row_order"] + RAW_TEXT_COLUMNS + ["exported_at"]
+
+FEED_PROFILE_SQL = FEED_CTES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
+    f"count(DISTINCT {c}) AS n_distinct FROM raw_feed" for c in _PROFILE_COLUMNS)
