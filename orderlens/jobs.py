@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, itemsets, rfm, sketches
-from orderlens.plans import analysis, dashboard, migration, refresh, reports
+from orderlens.plans import analysis, dashboard, migration, models, refresh, reports
 from orderlens.session import scratch_path
 from orderlens.sources.catalog import read_table
 from orderlens.sources.feed import raw_feed
@@ -322,3 +322,21 @@ def partitioned_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.segment_migration(Workload(spark, data_dir).transactions)
+
+
+# --- learned models ---------------------------------------------------------
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return models.rfm_kmeans_segments(Workload(spark, data_dir).customers, k=k)
+
+
+def cancellation_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.cancellation_propensity(Workload(spark, data_dir).raw)
+
+
+def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.churn_propensity(Workload(spark, data_dir).transactions)
+
+
+def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.category_revenue_forecast(Workload(spark, data_dir).transactions)
