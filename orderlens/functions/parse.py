@@ -33,12 +33,14 @@ def parse_order_date(c) -> Column:
 
     Two-digit years 69-99 mean 19xx and 00-68 mean 20xx.  Impossible dates and
     any other layout (ISO dates, four-digit years, outer spaces) give null.
+    The century is chosen on the text, so each value is parsed only once.
     """
     c = _col(c)
     shaped = c.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}$")
-    parsed = F.try_to_date(c, "M-d-yy")
-    fixed = F.when(F.year(parsed) >= 2069, F.add_months(parsed, -1200)).otherwise(parsed)
-    return F.when(shaped, fixed)
+    yy = F.substring_index(c, "-", -1)
+    century = F.when(yy >= F.lit("69"), F.lit("19")).otherwise(F.lit("20"))
+    full = F.concat(F.substring_index(c, "-", 2), F.lit("-"), century, yy)
+    return F.when(shaped, F.try_to_date(full, "M-d-yyyy"))
 
 
 def postal_code_number(c) -> Column:

@@ -41,13 +41,16 @@ def strip_text(c, missing: str | None = "nan") -> Column:
 def title_case(c) -> Column:
     """Upper-case a letter at the start or after a non-letter, lower-case the rest.
 
-    ``initcap`` only starts words after a space, so a space is placed after
-    every non-letter, ``initcap`` runs, and exactly those spaces are removed
-    again (each non-letter is followed by the one space added after it).
+    ``initcap`` starts words only after a space, which is exactly right for
+    text of letters and spaces.  Other text (``punjab/mohali``, ``2nd``,
+    tabs) gets a space after every non-letter, ``initcap``, and exactly those
+    spaces removed again (each non-letter is followed by the one space added
+    after it).
     """
     c = _col(c)
     spaced = F.regexp_replace(c, r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    general = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    return F.when(c.rlike(r"[^\p{L} ]"), general).otherwise(F.initcap(c))
 
 
 def fold_spaces_lower(c) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpointed
+from orderlens.session import materialized
 
 
 def baskets(transactions: DataFrame, item_col: str) -> DataFrame:
@@ -66,23 +66,23 @@ def frequent_itemsets(transactions: DataFrame, item_col: str = "category",
 
     Columns: items (sorted array), size, orders, support.
     """
-    basket = checkpointed(baskets(transactions, item_col))
+    basket = materialized(baskets(transactions, item_col))
     n_orders = basket.select("order_id").distinct().count()
     threshold = min_support * n_orders
     level = (basket.groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
              .filter(F.col("orders") >= threshold)
              .select(F.array("item").alias("items"), "orders"))
-    level = checkpointed(level)
+    level = materialized(level)
     levels = [level]
     if max_size is None or max_size >= 2:
         keep = level.select(F.col("items")[0].alias("item"))
-        level = checkpointed(_pair_counts(basket, keep).filter(F.col("orders") >= threshold)
+        level = materialized(_pair_counts(basket, keep).filter(F.col("orders") >= threshold)
                              .select(F.array("a", "b").alias("items"), "orders"))
         levels.append(level)
     k = 3
     while (max_size is None or k <= max_size) and level.limit(1).count() > 0:
         cands = _candidates(level, k)
-        level = checkpointed(_count(cands, basket, k).filter(F.col("orders") >= threshold))
+        level = materialized(_count(cands, basket, k).filter(F.col("orders") >= threshold))
         levels.append(level)
         k += 1
     out = levels[0]
@@ -102,15 +102,15 @@ def top_pairs(transactions: DataFrame, item_col: str = "style", k: int = 100) ->
     beat it and the answer is exact; otherwise t is lowered and the count
     repeated.  Each order contributes pairs of its frequent items only.
     """
-    basket = checkpointed(baskets(transactions, item_col))
-    counts = checkpointed(basket.groupBy("item").agg(F.count(F.lit(1)).alias("n")))
+    basket = materialized(baskets(transactions, item_col))
+    counts = materialized(basket.groupBy("item").agg(F.count(F.lit(1)).alias("n")))
     ranked = [r["n"] for r in counts.orderBy(F.desc("n")).limit(4 * k + 2).collect()]
     t = ranked[-1] if len(ranked) > 2 * k else 1
     while True:
         keep = counts.filter(F.col("n") >= t).select("item")
         scored = _pair_counts(basket, keep).select(
             F.col("a").alias("style_a"), F.col("b").alias("style_b"), "orders")
-        top = checkpointed(scored.orderBy(F.desc("orders"), "style_a", "style_b").limit(k))
+        top = materialized(scored.orderBy(F.desc("orders"), "style_a", "style_b").limit(k))
         kth = top.agg(F.count(F.lit(1)).alias("c"), F.min("orders").alias("m")).first()
         if t <= 1 or (kth["c"] == k and kth["m"] >= t):
             return top.orderBy(F.desc("orders"), "style_a", "style_b")

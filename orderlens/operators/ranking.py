@@ -3,7 +3,7 @@
 ``row_number().over(Window.orderBy(...))`` moves every row into a single task.
 Here the rows are range-partitioned on the full ordering (so even a heavily
 repeated metric value is split by the tie-breaker), sorted inside each
-partition and checkpointed; per-partition row counts become offsets, and a
+partition and written once to the shared folder; per-partition row counts become offsets, and a
 row's rank is its partition's offset plus its position in the partition.
 Only the offsets table -- one row per partition, a bound the job sets itself
 -- is broadcast.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpointed
+from orderlens.session import materialized
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -38,7 +38,7 @@ def global_rank(df: DataFrame, order_by: list[str], rank_col: str = "rank",
               .withColumn("_pos", F.monotonically_increasing_id()))
     # Materialise: the range boundaries are sampled, and positions must be
     # read from exactly the partitions that were counted.
-    staged = checkpointed(staged)
+    staged = materialized(staged, "rank")
     staged = staged.withColumns({
         "_pid": F.shiftright("_pos", _POS_BITS),
         "_idx": F.col("_pos").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),

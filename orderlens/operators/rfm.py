@@ -1,10 +1,10 @@
 """RFM scoring: recency, frequency and spend per postal-code customer.
 
 Only lines with a postal code identify a customer.  The per-customer metrics
-are built in two aggregation levels -- first per (customer, order), then per
-customer -- so that a very busy customer (one postal code can carry a tenth
-of all lines) is spread over many tasks by its order ids before being
-combined map-side, instead of landing in a single reducer.
+are aggregated first per (customer, order), then per customer, so that a very
+busy customer (one postal code can carry a tenth of all lines) is spread over
+many tasks by its order ids before being combined map-side, instead of
+landing in a single reducer.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.ranking import (
     global_rank, interpolated_percentile, quintile_score, rank_within_groups,
 )
-from orderlens.session import checkpointed
+from orderlens.session import materialized
 
 SEGMENT_CHAMPIONS = "Champions"
 SEGMENT_LOYAL = "Loyal"
@@ -38,25 +38,22 @@ def identified_lines(transactions: DataFrame) -> DataFrame:
 def customer_metrics(lines: DataFrame) -> DataFrame:
     """Per customer: last order date, distinct orders and total spend, plus the
     first non-null country, state and city in feed order (smallest row_order).
-    """
-    per_order = (lines.groupBy("customer_id", "order_id")
-                 .agg(F.sum("total_amount").alias("_order_total"),
-                      F.max("date").alias("_last_date")))
-    metrics = (per_order.groupBy("customer_id")
-               .agg(F.max("_last_date").alias("last_date"),
-                    F.count(F.lit(1)).alias("frequency"),
-                    F.sum("_order_total").cast("decimal(28,4)").alias("monetary")))
 
+    One scan and one aggregation: Spark plans the distinct order count in two
+    levels -- rows are first shuffled by (customer, order) and combined per
+    customer before the shuffle by customer -- so a customer with a tenth of
+    all lines is spread by its order ids rather than sent to one task.
+    """
     def first_non_null(c: str):
-        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("row_order"))).alias(c)
+        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("row_order")))
 
-    # Location: combined map-side per customer, so the shuffle carries at most
-    # one row per customer and input partition.
-    location = (lines.groupBy("customer_id")
-                .agg(first_non_null("ship_country").alias("country"),
-                     first_non_null("ship_state").alias("state"),
-                     first_non_null("ship_city").alias("city")))
-    return metrics.join(location, "customer_id")
+    return lines.groupBy("customer_id").agg(
+        F.max("date").alias("last_date"),
+        F.countDistinct("order_id").alias("frequency"),
+        F.sum("total_amount").cast("decimal(28,4)").alias("monetary"),
+        first_non_null("ship_country").alias("country"),
+        first_non_null("ship_state").alias("state"),
+        first_non_null("ship_city").alias("city"))
 
 
 def segment_label(r, f, m):
@@ -72,7 +69,8 @@ def segment_label(r, f, m):
 
 def score_customers(metrics: DataFrame, bins: int = 5,
                     high_value_share: tuple[int, int] = (4, 5),
-                    group_cols: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                    group_cols: list[str] | None = None,
+                    stored: bool = False) -> tuple[DataFrame, DataFrame]:
     """Score customer metrics; returns (customers, cutoff rows).
 
     ``metrics`` needs customer_id, recency_days, frequency, monetary and the
@@ -84,10 +82,12 @@ def score_customers(metrics: DataFrame, bins: int = 5,
     percentile ``high_value_share`` of the customer's group.
 
     The three rankings share one range shuffle: the metrics are unpivoted to
-    (metric, value, customer) rows and ranked within each metric.
+    (metric, value, customer) rows and ranked within each metric.  ``stored``
+    says ``metrics`` already reads from a written table, so it is not
+    written again.
     """
     group_cols = group_cols or []
-    base = checkpointed(metrics)
+    base = metrics if stored else materialized(metrics, "rfm-metrics")
     long = base.select(*group_cols, "customer_id", F.explode(F.array(
         F.struct(F.lit("r").alias("metric"), F.col("recency_days").cast("decimal(38,4)").alias("value")),
         F.struct(F.lit("f").alias("metric"), F.col("frequency").cast("decimal(38,4)").alias("value")),
@@ -95,7 +95,6 @@ def score_customers(metrics: DataFrame, bins: int = 5,
     )).alias("_x")).select(*group_cols, "customer_id", "_x.metric", "_x.value")
     ranked = rank_within_groups(long, ["metric"] + group_cols, ["value", "customer_id"],
                                 rank_col="_rank", size_col="_n")
-    ranked = checkpointed(ranked)
     by_monetary = ranked.filter(F.col("metric") == "m")
     cutoff = interpolated_percentile(by_monetary, "value", "_rank", "_n",
                                      numerator=high_value_share[0],
@@ -136,10 +135,10 @@ def customer_rfm(transactions: DataFrame, bins: int = 5) -> DataFrame:
 
 
 def customer_rfm_with_cutoff(transactions: DataFrame, bins: int = 5) -> tuple[DataFrame, DataFrame]:
-    metrics = checkpointed(customer_metrics(identified_lines(transactions)))
+    metrics = materialized(customer_metrics(identified_lines(transactions)), "rfm-metrics")
     snapshot = F.date_add(metrics.select(F.max("last_date")).scalar(), 1)
     metrics = metrics.withColumn("recency_days", F.datediff(snapshot, F.col("last_date")).cast("int"))
-    return score_customers(metrics, bins)
+    return score_customers(metrics, bins, stored=True)
 
 
 def high_value_cutoff(customers: DataFrame) -> DataFrame:

@@ -265,8 +265,9 @@ def update_arrival_lag(updates: DataFrame, late_hours: float = 24.0) -> DataFram
     de-duplication combines map-side, so even a huge copy group is cheap.
     """
     events = updates.dropDuplicates(["update_id"])
-    lag = (F.unix_micros(F.col("received_at").cast("timestamp"))
-           - F.unix_micros(F.col("event_at").cast("timestamp"))) / F.lit(3.6e9)
+    # Wall-clock difference of the two local timestamps, whatever the
+    # session time zone (no daylight-saving shifts).
+    lag = F.timestamp_diff("MICROSECOND", F.col("event_at"), F.col("received_at")) / F.lit(3.6e9)
     return (events.withColumn("_lag", lag).groupBy("carrier")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_if(F.col("_lag") > late_hours).alias("late_events"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, rfm
 from orderlens.plans import dashboard, reports
-from orderlens.session import checkpointed
+from orderlens.session import materialized
 from orderlens.sources import store
 
 STORED_TABLES = ["transactions", "cancelled_orders", "customers", "products"]
@@ -84,13 +84,20 @@ def order_feed_refresh(spark: SparkSession, raw: DataFrame, warehouse: str) -> D
     return out
 
 
+def _stored_in_order(df: DataFrame) -> DataFrame:
+    # Positions follow the sorted partitions, so they keep the report's order.
+    stored = materialized(df.withColumn("_pos", F.monotonically_increasing_id()), "report")
+    return stored.orderBy("_pos").drop("_pos")
+
+
 def report_export(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write one CSV per report view and a JSON bundle of all twelve datasets.
 
-    Each dataset is materialised once (checkpointed) and then written twice
-    and counted from the same rows.  Returns records exported per dataset.
+    Each dataset is computed once (written to the shared folder with its row
+    position) and then exported twice and counted from the same rows.
+    Returns records exported per dataset.
     """
-    frames = {name: checkpointed(df) for name, df in report_frames(tables).items()}
+    frames = {name: _stored_in_order(df) for name, df in report_frames(tables).items()}
     for name in REPORT_VIEWS:
         store.export_csv(frames[name], f"{out_dir.rstrip('/')}/csv/{name}")
     bundle = {name: frames[name] for name in REPORT_VIEWS + BUNDLE_EXTRAS}

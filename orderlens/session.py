@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,5 +86,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)
+def materialized(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet into a new folder of the shared folder and
+    read it back: a lineage cut that costs a single job (a checkpoint of an
+    unpersisted plan computes it twice) and survives lost executors."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
