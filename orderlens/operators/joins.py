@@ -1,0 +1,27 @@
+"""Joins of the (large, skewed) order lines with catalogue-sized tables.
+
+A line table can have one key (a popular sku, a busy postal code) holding a
+large share of its rows; a shuffle join would send all of them to one task.
+When the other side is provably small -- its row count, measured here, is
+under a bound -- it is broadcast and the line table is not shuffled at all.
+Above the bound the join is left to Spark's shuffle join, where adaptive
+execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Broadcast only up to this many rows of the small side (about a million
+# postal codes, skus or (sku, day) prices; tens of MB once serialised).
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def join_catalogue(lines: DataFrame, catalogue: DataFrame, on, how: str = "left",
+                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``lines`` to ``catalogue``, broadcasting the catalogue when its
+    measured size is within ``max_rows``."""
+    n = catalogue.agg(F.count(F.lit(1))).first()[0]
+    right = F.broadcast(catalogue) if n <= max_rows else catalogue
+    return lines.join(right, on, how)

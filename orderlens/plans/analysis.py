@@ -19,6 +19,7 @@ from orderlens.functions.numeric import money, ratio_rounded
 from orderlens.functions.sqltext import sql_money, sql_ratio_rounded
 from orderlens.functions.text import WHITESPACE, fold_spaces_lower, strip_text
 from orderlens.operators.cleaning import FEED_CTES_SQL, _SQL_WS
+from orderlens.operators.joins import join_catalogue
 from orderlens.operators.rfm import identified_lines
 from orderlens.schemas import RAW_TEXT_COLUMNS
 
@@ -167,10 +168,12 @@ def canonical_state_spend(transactions: DataFrame, directory: DataFrame) -> Data
 
     The directory has one row per postal code, so the left join keeps every
     line once; a line whose customer has no directory entry (``<NA>`` too)
-    falls in the null state.
+    falls in the null state.  The directory is broadcast when its measured
+    size allows, so the lines (with their busy postal codes) never shuffle
+    for the join.
     """
     states = directory.select(F.col("postal_code").alias("customer_id"), F.col("state").alias("_state"))
-    joined = transactions.join(states, "customer_id", "left")
+    joined = join_catalogue(transactions, states, "customer_id", "left")
     return (joined.groupBy(F.col("_state").alias("state"))
             .agg(F.countDistinct("order_id").alias("orders"),
                  F.countDistinct("customer_id").alias("customers"),
@@ -182,7 +185,7 @@ def canonical_state_spend(transactions: DataFrame, directory: DataFrame) -> Data
 def unlisted_sku_lines(transactions: DataFrame, listings: DataFrame) -> DataFrame:
     """Sold lines whose cleaned sku matches no listing exactly."""
     listed = listings.select("sku").distinct()
-    return (transactions.join(listed, "sku", "left_anti")
+    return (join_catalogue(transactions, listed, "sku", "left_anti")
             .select("row_order", "order_id", "sku", "amount"))
 
 
@@ -208,7 +211,7 @@ def price_at_order(transactions: DataFrame, listings: DataFrame) -> DataFrame:
         .filter(F.col("listed_at") < F.date_add("date", 1).cast("timestamp_ntz"))
     in_force = candidates.groupBy("sku", "date").agg(
         F.max_by("list_price", "listed_at").alias("list_price"))
-    priced = transactions.join(in_force, ["sku", "date"], "left")
+    priced = join_catalogue(transactions, in_force, ["sku", "date"], "left")
     implied = F.lit(100.0) * (F.lit(1.0) - F.col("amount").cast("double")
                               / (F.col("qty") * F.col("list_price")))
     discount = F.when(F.col("list_price").isNotNull() & (F.col("list_price") != 0),
