@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import cleaning, itemsets, rfm, sketches
 from orderlens.plans import analysis, dashboard, migration, models, refresh, reports
 from orderlens.session import scratch_path
+from orderlens.sources import store
 from orderlens.sources.catalog import read_table
 from orderlens.sources.feed import raw_feed
 
@@ -56,29 +57,37 @@ class Workload:
 
 
 # --- ingest and core tables -------------------------------------------------
+# The table-building queries store their table (replacing any earlier version
+# at that path) and return the stored rows.
+
+def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    warehouse = scratch_path(spark, "warehouse")
+    store.write_layout(df, warehouse, table)
+    return store.read_stored(spark, warehouse, table, df.columns)
+
 
 def raw_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workload(spark, data_dir).raw
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Workload(spark, data_dir).transactions
+    return _stored(spark, Workload(spark, data_dir).transactions, "transactions")
 
 
 def cancelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Workload(spark, data_dir).cancelled
+    return _stored(spark, Workload(spark, data_dir).cancelled, "cancelled_orders")
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Workload(spark, data_dir).customers
+    return _stored(spark, Workload(spark, data_dir).customers, "customers")
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Workload(spark, data_dir).products
+    return _stored(spark, Workload(spark, data_dir).products, "products")
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.feed_quarantine(Workload(spark, data_dir).raw)
+    return _stored(spark, cleaning.feed_quarantine(Workload(spark, data_dir).raw), "feed_quarantine")
 
 
 # --- the ten report views ---------------------------------------------------
@@ -316,8 +325,11 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partitioned_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = scratch_path(spark, "transactions")
-    return refresh.partitioned_table_write(spark, Workload(spark, data_dir).transactions, path)
+    """Store all four tables in their lookup layouts; rows per month partition
+    of the stored transactions."""
+    warehouse = scratch_path(spark, "warehouse")
+    refresh.order_feed_refresh(spark, Workload(spark, data_dir).raw, warehouse).collect()
+    return store.rows_per_partition(spark, f"{warehouse}/transactions", "year_month")
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

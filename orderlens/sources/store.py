@@ -20,6 +20,7 @@ TABLE_LAYOUTS = {
     "customers": (["segment"], ["is_high_value", "customer_id"]),
     "products": ([], ["category", "sku", "style"]),
     "cancelled_orders": ([], ["ship_state", "date"]),
+    "feed_quarantine": ([], ["reason", "row_order"]),
 }
 
 
