@@ -283,6 +283,15 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.feed_profile(Workload(spark, data_dir).raw)
 
 
+def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.return_rate_by_category(Workload(spark, data_dir).transactions)
+
+
+def size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = cleaning.kept_lines(Workload(spark, data_dir).raw, extra_columns=["size"])
+    return analysis.size_mix(lines)
+
+
 def update_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.update_arrival_lag(Workload(spark, data_dir).table("status_updates"))
 

@@ -261,6 +261,30 @@ def feed_profile(raw: DataFrame) -> DataFrame:
     return agg.orderBy(order).select("column_name", "n_rows", "n_null", "n_distinct")
 
 
+def is_returned(status: str = "status"):
+    """The line came back: its status mentions a return or a rejection (any case)."""
+    s = F.lower(F.col(status))
+    return F.coalesce(s.contains("returned") | s.contains("rejected"), F.lit(False))
+
+
+def return_rate_by_category(transactions: DataFrame) -> DataFrame:
+    """Lines, returned or rejected lines and their share per cleaned category."""
+    agg = transactions.groupBy("category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_returned()).alias("returned_lines"),
+        F.sum(F.when(is_returned(), F.col("total_amount")).otherwise(F.lit(0))).alias("_ret"))
+    return (agg.select("category", "lines", "returned_lines",
+                       money("_ret").alias("returned_revenue"),
+                       ratio_rounded(F.col("returned_lines") * 100, F.col("lines")).alias("return_rate_pct"))
+            .orderBy(F.desc("return_rate_pct"), "category"))
+
+
+def size_mix(lines_with_size: DataFrame) -> DataFrame:
+    """Units, distinct orders and revenue per (cleaned category, size as delivered)."""
+    return (_spend(lines_with_size, ["category", "size"], with_units=True)
+            .orderBy("category", F.asc_nulls_last("size")))
+
+
 def update_arrival_lag(updates: DataFrame, late_hours: float = 24.0) -> DataFrame:
     """Events, late events, mean and largest arrival lag (hours) per carrier.
 
@@ -414,3 +438,18 @@ _PROFILE_COLUMNS = ["row_order"] + RAW_TEXT_COLUMNS + ["exported_at"]
 FEED_PROFILE_SQL = FEED_CTES_SQL + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
     f"count(DISTINCT {c}) AS n_distinct FROM raw_feed" for c in _PROFILE_COLUMNS)
+
+RETURN_RATE_BY_CATEGORY_SQL = FEED_CTES_SQL + f"""
+SELECT category, count(*) AS lines, count(*) FILTER (WHERE r) AS returned_lines,
+       {sql_money("sum(CASE WHEN r THEN total_amount ELSE 0 END)")} AS returned_revenue,
+       {sql_ratio_rounded("count(*) FILTER (WHERE r) * 100", "count(*)")} AS return_rate_pct
+FROM (SELECT *, coalesce(contains(lower(status), 'returned') OR contains(lower(status), 'rejected'),
+                         false) AS r FROM transactions)
+GROUP BY category ORDER BY return_rate_pct DESC, category"""
+
+SIZE_MIX_SQL = FEED_CTES_SQL.replace(
+    "    promotion_ids, exported_at\n  FROM kept_feed",
+    "    promotion_ids, exported_at, size\n  FROM kept_feed") + f"""
+SELECT category, size, sum(qty) AS units_sold, count(DISTINCT order_id) AS orders,
+       {sql_money("sum(total_amount)")} AS revenue
+FROM transactions GROUP BY category, size ORDER BY category, size NULLS LAST"""
