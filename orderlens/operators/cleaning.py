@@ -1,6 +1,6 @@
 """Cleaning the raw feed into transactions, cancelled lines and quarantine.
 
-Order matters and mirrors how the feed is judged:
+Order matters: each rule sees only the rows the earlier ones kept.
 
 1. parse amount, quantity and date tolerantly (bad text becomes null / 0);
 2. drop rows without an order id, a date or an amount;

@@ -1,4 +1,4 @@
-"""Column contracts of the raw feed and of the stored tables."""
+"""Column layouts of the raw feed and of the stored tables."""
 
 from __future__ import annotations
 

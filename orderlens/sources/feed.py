@@ -3,7 +3,7 @@
 The feed is read as text with a fixed schema (never inferred), headers are
 normalised, stray export columns are dropped, the 12 required columns are
 checked up front, and the feed's missing-value tokens become nulls.  Nothing
-else is changed: outer spaces, tabs and case survive for later steps to judge.
+else is changed: outer spaces, tabs and case survive for later steps to handle.
 """
 
 from __future__ import annotations
