@@ -1,16 +1,16 @@
 """Segment migration: customers rescored at every month end, and how they move.
 
-All month-end snapshots are scored in one pass.  Each (customer, order,
-month) partial is replicated to every snapshot at or after its month (the
-snapshots are the months present, a calendar-bounded list), so each
-snapshot sees exactly the lines dated on or before its month's last day;
-the RFM scorer then ranks within each snapshot.  This replaces one full
-scoring job per month with a single set of shuffles.
+All month-end snapshots are scored in one pass.  Each customer's metrics are
+running totals over the snapshot months (the months present, a
+calendar-bounded list), so each snapshot sees exactly the lines dated on or
+before its month's last day; the RFM scorer then ranks within each snapshot.
+This replaces one full scoring job per month with a single set of shuffles
+over (customer, month) rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.rfm import identified_lines, score_customers
@@ -23,31 +23,43 @@ def snapshot_months(transactions: DataFrame) -> list[str]:
 
 
 def metrics_by_snapshot(transactions: DataFrame, months: list[str]) -> DataFrame:
-    """Per (snapshot, customer): RFM inputs over the lines up to that month end."""
-    lines = identified_lines(transactions)
-    loc = {c: F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("row_order"), F.col(c)))).alias(c)
-           for c in ["ship_country", "ship_state", "ship_city"]}
-    partial = lines.groupBy("customer_id", "order_id", "year_month").agg(
-        F.sum("total_amount").alias("_amount"), F.max("date").alias("_last"), *loc.values())
-    later = F.filter(F.array(*[F.lit(m) for m in months]), lambda s: s >= F.col("year_month"))
-    replicated = partial.withColumn("snapshot", F.explode(later))
-    per_order = replicated.groupBy("snapshot", "customer_id", "order_id").agg(
-        F.sum("_amount").alias("_amount"), F.max("_last").alias("_last"),
-        *[F.min(c).alias(c) for c in loc])
-    metrics = per_order.groupBy("snapshot", "customer_id").agg(
-        F.max("_last").alias("last_date"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum("_amount").cast("decimal(28,4)").alias("monetary"),
-        F.min("ship_country").alias("_country"), F.min("ship_state").alias("_state"),
-        F.min("ship_city").alias("_city"))
-    snapshot_end = metrics.groupBy("snapshot").agg(F.date_add(F.max("last_date"), 1).alias("_snap_date"))
-    return (metrics.join(snapshot_end, "snapshot")
+    """Per (snapshot, customer): RFM inputs over the lines up to that month end.
+
+    Built as running totals over each customer's months: an order counts from
+    the first month it has a line in; spend, last date and first location
+    accumulate month by month.  The per-customer series has one row per
+    snapshot month from the customer's first month on, so its size is bounded
+    by the calendar, not by how many orders a customer places.
+    """
+    lines = identified_lines(transactions).withColumnRenamed("year_month", "_ym")
+    loc_cols = ["ship_country", "ship_state", "ship_city"]
+    first_of = {c: F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("row_order"), F.col(c)))).alias(c)
+                for c in loc_cols}
+    monthly = lines.groupBy("customer_id", "_ym").agg(
+        F.sum("total_amount").alias("_amount"), F.max("date").alias("_last"), *first_of.values())
+    new_orders = (lines.groupBy("customer_id", "order_id").agg(F.min("_ym").alias("_ym"))
+                  .groupBy("customer_id", "_ym").agg(F.count(F.lit(1)).alias("_new_orders")))
+    activity = monthly.join(new_orders, ["customer_id", "_ym"], "left")
+    starts = activity.groupBy("customer_id").agg(F.min("_ym").alias("_start"))
+    later = F.filter(F.array(*[F.lit(m) for m in months]), lambda s: s >= F.col("_start"))
+    grid = starts.select("customer_id", F.explode(later).alias("snapshot"))
+    series = grid.join(activity.withColumnRenamed("_ym", "snapshot"), ["customer_id", "snapshot"], "left")
+    upto = (Window.partitionBy("customer_id").orderBy("snapshot")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = series.select(
+        "snapshot", "customer_id",
+        F.max("_last").over(upto).alias("last_date"),
+        F.sum(F.coalesce("_new_orders", F.lit(0))).over(upto).cast("bigint").alias("frequency"),
+        F.sum("_amount").over(upto).cast("decimal(28,4)").alias("monetary"),
+        *[F.min(c).over(upto).alias(c) for c in loc_cols])
+    snapshot_end = running.groupBy("snapshot").agg(F.date_add(F.max("last_date"), 1).alias("_snap_date"))
+    return (running.join(snapshot_end, "snapshot")
             .select("snapshot", "customer_id",
                     F.datediff("_snap_date", "last_date").cast("int").alias("recency_days"),
                     "frequency", "monetary",
-                    F.col("_country.ship_country").alias("country"),
-                    F.col("_state.ship_state").alias("state"),
-                    F.col("_city.ship_city").alias("city")))
+                    F.col("ship_country.ship_country").alias("country"),
+                    F.col("ship_state.ship_state").alias("state"),
+                    F.col("ship_city.ship_city").alias("city")))
 
 
 def customers_by_snapshot(transactions: DataFrame, months: list[str] | None = None) -> DataFrame:
