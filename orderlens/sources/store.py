@@ -24,23 +24,21 @@ TABLE_LAYOUTS = {
 }
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df`` in the given layout.
 
-    Rows are range-partitioned on (partition columns, sort columns), so every
-    task writes a contiguous, sorted slice and a large month is split across
-    many tasks instead of landing in one.
+    Rows are rebalanced on the partition columns and the first sort column,
+    so adaptive execution sizes the write tasks from the data itself: a huge
+    month is split over many tasks, small ones are merged, and each task
+    holds whole days (good row-group skipping on date).  Each file is sorted
+    by the partition and sort columns.
     """
     partition_by = partition_by or []
     sort_by = sort_by or []
     keys = partition_by + sort_by
     if keys:
-        df = df.repartitionByRange(_partitions(df.sparkSession), *keys).sortWithinPartitions(*keys)
+        df = df.hint("rebalance", *(partition_by + sort_by[:1])).sortWithinPartitions(*keys)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
