@@ -120,8 +120,3 @@ def interpolated_percentile(ranked: DataFrame, value_col: str, rank_col: str, to
     )
     cutoff = F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * F.col("_frac") / F.lit(denominator)
     return agg.filter(F.col("n").isNotNull()).select(*group_cols, cutoff.alias("cutoff"), "n")
-
-
-def row_position(df: DataFrame, order_by: list[str]) -> DataFrame:
-    """Alias of :func:`global_rank` for a plain ordinal position column ``position``."""
-    return global_rank(df, order_by, rank_col="position")

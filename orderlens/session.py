@@ -75,17 +75,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/orderlens-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Used where later steps must see exactly the same rows and partitioning
-    (for example sampled range boundaries), and so that a lost executor does
-    not force recomputation from the raw feed.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialized(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet into a new folder of the shared folder and
     read it back: a lineage cut that costs a single job (a checkpoint of an

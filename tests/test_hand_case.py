@@ -135,3 +135,26 @@ def test_missing_required_column(spark, tmp_path):
         fh.write("Order ID,Date\nA1,04-01-22\n")
     with pytest.raises(MissingColumnsError):
         read_feed_csv(spark, path)
+
+
+def test_csv_quoting_blank_header_and_tokens(spark, tmp_path):
+    # Made-up rows: a quoted city with a comma and doubled quotes, a column
+    # with a blank header, NA tokens and outer spaces that must survive.
+    text = (
+        'index,Order ID,Date,Status,Style,SKU,Category,Qty,Amount,ship-city,ship-state,'
+        'ship-postal-code,ship-country,\n'
+        '7,Z1,04-01-22,N/A,S1, S1-M ,Set,1,"1,299.00","Port ""Old"" Town, East", goa ,411001.0,IN,x\n'
+    )
+    path = os.path.join(tmp_path, "quoted.csv")
+    with open(path, "w") as fh:
+        fh.write(text)
+    raw = read_feed_csv(spark, path)
+    assert "_c13" not in raw.columns and "index" not in raw.columns
+    row = raw.first()
+    assert row["row_order"] == 7
+    assert row["status"] is None
+    assert row["ship_city"] == 'Port "Old" Town, East'
+    assert row["ship_state"] == " goa "
+    assert row["sku"] == " S1-M "
+    assert row["amount"] == "1,299.00"
+    assert row["fulfilment"] is None
