@@ -57,11 +57,17 @@ def _usable(parsed: DataFrame) -> DataFrame:
                          & F.col("_amount").isNotNull())
 
 
-def kept_lines(raw: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
-    """Transactions, optionally carrying extra raw columns of the same feed row
-    (such as ``promotion_ids`` or ``exported_at``) without a join."""
-    parsed = _usable(parse_feed(raw))
-    kept = parsed.filter(~F.col("_cancelled") & (F.col("_amount") > 0) & (F.col("_qty") > 0))
+def disposition():
+    """Where a parsed row goes: ``kept``, ``cancelled`` or ``quarantined``."""
+    usable = F.col("order_id").isNotNull() & F.col("_date").isNotNull() & F.col("_amount").isNotNull()
+    return (F.when(~usable, F.lit("quarantined"))
+            .when(F.col("_cancelled"), F.lit("cancelled"))
+            .when((F.col("_amount") > 0) & (F.col("_qty") > 0), F.lit("kept"))
+            .otherwise(F.lit("quarantined")))
+
+
+def transactions_from(kept: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
+    """Tidy and enrich parsed rows already judged ``kept`` into transactions."""
     postal = postal_code_number("ship_postal_code")
     tidy = kept.withColumns({
         "sku": strip_text("sku"),
@@ -72,7 +78,7 @@ def kept_lines(raw: DataFrame, extra_columns: list[str] | None = None) -> DataFr
         "ship_state": title_case(strip_text("ship_state")),
         "ship_postal_code": postal,
     })
-    out = tidy.select(
+    return tidy.select(
         "row_order", "order_id",
         customer_key(F.col("ship_postal_code")).alias("customer_id"),
         "sku", "style", "category",
@@ -89,7 +95,23 @@ def kept_lines(raw: DataFrame, extra_columns: list[str] | None = None) -> DataFr
         b2b_flag("b2b").alias("b2b"),
         *(extra_columns or []),
     )
-    return out
+
+
+def cancelled_from(cancelled: DataFrame) -> DataFrame:
+    """Project parsed rows already judged ``cancelled`` into cancelled_orders."""
+    return cancelled.select(
+        "row_order", "order_id", F.col("_date").alias("date"), "category", "sku",
+        "ship_city", "ship_state", "ship_country",
+        F.col("_qty").alias("qty"), F.col("_amount").alias("amount"), "status",
+    )
+
+
+def kept_lines(raw: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
+    """Transactions, optionally carrying extra raw columns of the same feed row
+    (such as ``promotion_ids`` or ``exported_at``) without a join."""
+    parsed = _usable(parse_feed(raw))
+    kept = parsed.filter(~F.col("_cancelled") & (F.col("_amount") > 0) & (F.col("_qty") > 0))
+    return transactions_from(kept, extra_columns)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
@@ -106,12 +128,7 @@ def cancelled_lines(raw: DataFrame) -> DataFrame:
     """The cancelled_orders table: cancelled lines with a usable amount, date
     and order id, with their raw text (no trimming, no case change) and no
     positive-value filter."""
-    parsed = _usable(parse_feed(raw)).filter(F.col("_cancelled"))
-    return parsed.select(
-        "row_order", "order_id", F.col("_date").alias("date"), "category", "sku",
-        "ship_city", "ship_state", "ship_country",
-        F.col("_qty").alias("qty"), F.col("_amount").alias("amount"), "status",
-    )
+    return cancelled_from(_usable(parse_feed(raw)).filter(F.col("_cancelled")))
 
 
 def feed_quarantine(raw: DataFrame) -> DataFrame:

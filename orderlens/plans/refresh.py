@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, rfm
 from orderlens.plans import dashboard, reports
-from orderlens.session import materialized
+from orderlens.session import materialized, scratch_path
 from orderlens.sources import store
 
 STORED_TABLES = ["transactions", "cancelled_orders", "customers", "products"]
@@ -68,9 +68,20 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame], prefix: st
 
 def order_feed_refresh(spark: SparkSession, raw: DataFrame, warehouse: str) -> DataFrame:
     """Rebuild the four tables under ``warehouse`` from the raw feed and
-    register the report views; returns rows stored per table."""
-    store.write_layout(cleaning.clean_transactions(raw), warehouse, "transactions")
-    store.write_layout(cleaning.cancelled_lines(raw), warehouse, "cancelled_orders")
+    register the report views; returns rows stored per table.
+
+    The feed is parsed once: every row is written with its disposition (kept,
+    cancelled, quarantined) into a staging table partitioned by it, and each
+    stored table reads only its own partition.
+    """
+    staged_path = scratch_path(spark, "parsed-feed")
+    (cleaning.parse_feed(raw).withColumn("_disposition", cleaning.disposition())
+     .write.partitionBy("_disposition").parquet(staged_path))
+    staged = spark.read.parquet(staged_path)
+    store.write_layout(cleaning.transactions_from(staged.filter(F.col("_disposition") == "kept")),
+                       warehouse, "transactions")
+    store.write_layout(cleaning.cancelled_from(staged.filter(F.col("_disposition") == "cancelled")),
+                       warehouse, "cancelled_orders")
     tx = store.read_stored(spark, warehouse, "transactions", cleaning.TRANSACTION_COLUMNS)
     store.write_layout(rfm.customer_rfm(tx), warehouse, "customers")
     store.write_layout(reports.product_summary(tx), warehouse, "products")
