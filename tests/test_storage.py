@@ -84,3 +84,13 @@ def test_stored_layout_sorted_within_partitions(spark, sf0001, scratch):
     for r in files.groupBy("_f").agg(F.collect_list(F.struct("date", "customer_id")).alias("rows")).collect():
         keys = [(x["date"], x["customer_id"]) for x in r["rows"]]
         assert keys == sorted(keys)
+
+
+def test_dispositions_partition_the_feed(spark, odd):
+    raw = raw_feed(spark, odd)
+    counts = {r[0]: r[1] for r in cleaning.parse_feed(raw)
+              .groupBy(cleaning.disposition().alias("d")).count().collect()}
+    assert counts.get("kept", 0) == cleaning.clean_transactions(raw).count()
+    assert counts.get("cancelled", 0) == cleaning.cancelled_lines(raw).count()
+    assert counts.get("quarantined", 0) == cleaning.feed_quarantine(raw).count()
+    assert sum(counts.values()) == raw.count()
