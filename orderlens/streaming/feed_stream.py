@@ -39,7 +39,9 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def _changelog_writer(path: str):
+def changelog_writer(path: str):
+    """A ``foreachBatch`` function that writes each micro-batch's changed keys
+    into ``path/batch_id=N`` (a replayed batch overwrites its own folder)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
@@ -101,7 +103,7 @@ def stream_monthly_revenue(spark: SparkSession, landing: str, state_dir: str, ch
     revenue = (tx.groupBy("year_month", "year", "month")
                .agg(F.sum("total_amount").alias("revenue_exact")))
     w1 = (revenue.writeStream.outputMode("update")
-          .foreachBatch(_changelog_writer(f"{state_dir}/revenue"))
+          .foreachBatch(changelog_writer(f"{state_dir}/revenue"))
           .option("checkpointLocation", f"{checkpoints}/revenue"))
     keys = tx.select("year_month", F.explode(F.array(
         F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("key")),
@@ -139,7 +141,7 @@ def stream_cancellation_by_state(spark: SparkSession, landing: str, state_dir: s
            .groupBy(F.col("ship_state").alias("state"))
            .agg(F.count(F.lit(1)).alias("cancelled_orders"), F.sum("amount").alias("amount_exact")))
     writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(_changelog_writer(f"{state_dir}/by_state"))
+              .foreachBatch(changelog_writer(f"{state_dir}/by_state"))
               .option("checkpointLocation", f"{checkpoints}/by_state"))
     return [_run(writer, available_now)]
 
