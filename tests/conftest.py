@@ -10,10 +10,6 @@ from orderlens.session import build_session
 def spark():
     session = build_session("local[4]", app_name="orderlens-tests", shuffle_partitions=4,
                             extra_conf={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="orderlens-test-checkpoints-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
