@@ -11,6 +11,9 @@ sequence of a task is partly empty.
 from __future__ import annotations
 
 import functools
+import os
+import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +28,13 @@ from orderlens.llm.frames import text_slices, with_column, without
 MAX_TOKENS = 4096
 MAX_SEGMENTS = 128
 # Examples that a task chooses from at a time.
-WINDOW = 2048
+WINDOW = 1024
 # Words whose ids a worker remembers.
 REMEMBERED_WORDS = 300_000
 # Python splits words at these, the tokenizer does not.
-SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")
+SEPARATORS = re.compile("[\x1c-\x1f]")
+# Marks that may follow a word; an apostrophe can belong to it.
+MARKS = string.punctuation.replace("'", "")
 
 
 class WordEncoder:
@@ -42,10 +47,9 @@ class WordEncoder:
         for token, index in self.tokenizer.get_vocab().items():
             self.ends_word[index] = token.endswith("</w>")
         self.known: dict[str, bytes] = {}
-        self.marks = {mark: self.ids(mark).tobytes() for mark in ".,;:!?"}
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -53,28 +57,34 @@ class WordEncoder:
             self.known.clear()
         split = [text.split() for text in texts]
         self._learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words))
-                if SEPARATORS.isdisjoint(text) else self.ids(text).tobytes()
+        return [self.ids(text) if SEPARATORS.search(text) else b"".join(map(self.known.__getitem__, words))
                 for text, words in zip(texts, split)]
 
     def _learn(self, words: set[str]) -> None:
-        plain = [word for word in words if word.isalpha()]
+        """Remember the ids of words.  Letters and the marks after them are encoded
+        apart, as the tokenizer does, and all new letter words in one call."""
+        stems = {word: word.rstrip(MARKS) for word in words}
+        plain = [stem for stem in set(stems.values()).difference(self.known) if stem.isalpha()]
         ids = self.ids(" ".join(plain))
-        ends = np.nonzero(self.ends_word[ids])[0] + 1
+        ends = (4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 4).tolist()
         if len(ends) == len(plain):  # one word, one word end
-            self.known.update(zip(plain, (part.tobytes() for part in np.split(ids, ends))))
-        for word in words:
+            self.known.update(zip(plain, (ids[start:end] for start, end in zip([0, *ends], ends))))
+        for word, stem in stems.items():
             if word not in self.known:
-                stem, mark = word[:-1], word[-1]
-                if mark in self.marks and stem in self.known and stem.isalpha():
-                    self.known[word] = self.known[stem] + self.marks[mark]
+                marks = word[len(stem):]
+                if stem.isalpha() and stem in self.known:
+                    if marks not in self.known:
+                        self.known[marks] = self.ids(marks)
+                    self.known[word] = self.known[stem] + self.known[marks]
                 else:
-                    self.known[word] = self.ids(word).tobytes()
+                    self.known[word] = self.ids(word)
 
 
 @functools.lru_cache(maxsize=1)
 def word_encoder(model: str) -> WordEncoder:
-    """The encoder of a worker, which outlives a task."""
+    """The encoder of a worker, which outlives a task.  Spark runs a task on every
+    core already, so the tokenizer gets no threads of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(model)
 
 
