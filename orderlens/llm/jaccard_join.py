@@ -110,7 +110,7 @@ def subsets(shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
         partner = int(size / SIMILARITY) if band == own else largest
         differ = int((1 - SIMILARITY) / (1 + SIMILARITY) * (size + partner))
         segments = allocation(band)
-        salt = np.uint64(band + 1) * _ODD[0]
+        salt = _ODD[:1] * np.uint64(band + 1)
         if not segments:
             whole = shingles.sum(dtype=np.uint64)
             yield band, _mix(np.append(whole - shingles, whole) + salt), 0

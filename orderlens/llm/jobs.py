@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, html_text, nearest, packing, sharding, token_counts, toxicity
-from orderlens.session import scratch_path
+from orderlens.llm import (byte_bpe, html_text, jaccard_join, nearest, packing, personal_data, sharding,
+                           token_counts, toxicity)
+from orderlens.session import materialized, scratch_path
 from orderlens.sources.catalog import read_table
 
 SHARDS = 8
@@ -50,10 +51,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, and which exceed the context length."""
-    docs = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"),
-                                     scratch_path(spark, "token-counts"))
-    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                       "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"), scratch_path(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near-duplicates that every document belongs to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard_join.similar_documents(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    proposed = materialized(personal_data.propose(docs).drop("text"), "proposed")
+    found = personal_data.decide(proposed, personal_data.train(proposed))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("base_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("base_spans"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
