@@ -72,7 +72,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("base_spans"), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))
@@ -85,8 +85,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed(docs: DataFrame) -> DataFrame:
     """Pieces of training sequences that hold the documents."""
-    examples = packing.tokenise(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"), end_id=2)
-    return packing.pack(examples, "doc_id", CONTEXT_TOKENS).select(
+    tokenise = packing.tokeniser(tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return packing.pack(docs, "doc_id", tokenise, max_tokens=CONTEXT_TOKENS).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -14,7 +14,7 @@ import functools
 import os
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.frames import text_slices, with_column, without
+from orderlens.llm.frames import text_slices
 
 MAX_TOKENS = 4096
 MAX_SEGMENTS = 128
 # Examples that a task chooses from at a time.
 WINDOW = 1024
 # Words whose ids a worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_500_000
 # Python splits words at these, the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # Marks that may follow a word; an apostrophe can belong to it.
@@ -56,9 +56,13 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         split = [text.split() for text in texts]
-        self._learn(set().union(*split).difference(self.known))
-        return [self.ids(text) if SEPARATORS.search(text) else b"".join(map(self.known.__getitem__, words))
-                for text, words in zip(texts, split)]
+        found = [list(map(self.known.get, words)) for words in split]
+        missing = [(words, ids, i) for words, ids in zip(split, found) if None in ids
+                   for i, known in enumerate(ids) if known is None]
+        self._learn({words[i] for words, _, i in missing})
+        for words, ids, i in missing:
+            ids[i] = self.known[words[i]]
+        return [self.ids(text) if SEPARATORS.search(text) else b"".join(ids) for text, ids in zip(texts, found)]
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words.  Letters and the marks after them are encoded
@@ -88,21 +92,12 @@ def word_encoder(model: str) -> WordEncoder:
     return WordEncoder(model)
 
 
-def tokenise(docs: DataFrame, model_file: str, end_id: int, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids``: the ids of each whole text (null: none) as
-    little-endian unsigned 32-bit integers, followed by ``end_id``."""
+def tokeniser(model_file: str, end_id: int) -> Callable[[list[str]], list[bytes]]:
+    """A function that gives the ids of whole texts, each followed by ``end_id``."""
     with open(model_file, encoding="utf-8") as file:
         model = file.read()
     end = np.array([end_id], "<u4").tobytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(model)
-        for batch in batches:
-            ids = [one + end for _, texts in text_slices(batch, text) for one in encoder.encode(texts)]
-            yield with_column(batch, "token_ids", pa.array(ids, pa.binary()))
-
-    docs = without(docs, "token_ids")
-    return docs.mapInArrow(run, docs.withColumn("token_ids", F.lit(b"")).schema)
+    return lambda texts: [ids + end for ids in word_encoder(model).encode(texts)]
 
 
 class Packer:
@@ -170,13 +165,27 @@ class Packer:
             self.sequence += 1
         self.waiting = [piece for piece, waits in zip(pieces, free) if waits]
 
-
-def pack(examples: DataFrame, key: str, max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS,
-         max_loss_tokens: int | None = None, prompt_tokens: str | None = None) -> DataFrame:
+    def pieces(self, key_type: pa.DataType) -> pa.RecordBatch:
+        """What has been placed since the last call."""
+        done, self.placed = self.placed, []
+        examples, starts, lengths, sequences, offsets = zip(*done)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([example[0] for example in examples], key_type),
+             *(pa.array(values, pa.int64()) for values in (
+                 starts, lengths, [len(example[1]) // 4 for example in examples], sequences, offsets)),
+             pa.array([ids[4 * start:4 * (start + length)] for (_, ids, _), start, length
+                       in zip(examples, starts, lengths)], pa.binary())],
+            names=["example", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
+
+
+def pack(examples: DataFrame, key: str, tokenise: Callable[[list[str]], list[bytes]], text: str = "text",
+         max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS, max_loss_tokens: int | None = None,
+         prompt_tokens: str | None = None) -> DataFrame:
     """The pieces of training sequences: the key column, start, length,
-    doc_tokens, sequence_id, offset, and the piece's ``token_ids``.
+    doc_tokens, sequence_id, offset, and the piece's ``token_ids`` as
+    little-endian unsigned 32-bit integers.
 
-    ``examples`` has ``token_ids`` as ``tokenise`` gives them.  The first
+    ``tokenise`` gives the ids of texts (null: empty).  The first
     ``prompt_tokens`` (a column; null or none: 0) of an example bear no loss.
     Each id lies in exactly one piece; an example without ids has none.
     Repeated rows are packed each for itself.  ``sequence_id`` is unique but has
@@ -187,36 +196,25 @@ def pack(examples: DataFrame, key: str, max_tokens: int = MAX_TOKENS, max_segmen
     if min(limits) < 1:
         raise ValueError("every limit must be at least 1")
     prompts = F.coalesce(F.col(prompt_tokens).cast("int"), F.lit(0)) if prompt_tokens else F.lit(0)
-    rows = examples.select(F.col(key).alias("example"), "token_ids", prompts.alias("prompt"))
+    rows = examples.select(F.col(key).alias("example"), F.col(text).alias("text"), prompts.alias("prompt"))
     key_type = rows.schema["example"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(limits, TaskContext.get().partitionId() << 33)
-
-        def placed(kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-            done, packer.placed = packer.placed, []
-            for at in range(0, len(done), WINDOW):
-                part = done[at:at + WINDOW]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p[0][0] for p in part], kind), pa.array([p[1] for p in part], pa.int64()),
-                     pa.array([p[2] for p in part], pa.int64()),
-                     pa.array([len(p[0][1]) // 4 for p in part], pa.int64()),
-                     pa.array([p[3] for p in part], pa.int64()), pa.array([p[4] for p in part], pa.int64()),
-                     pa.array([p[0][1][4 * p[1]:4 * (p[1] + p[2])] for p in part], pa.binary())],
-                    names=["example", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
-
-        kind = None
         for batch in batches:
-            kind = batch.column(0).type
-            for at in range(0, batch.num_rows, WINDOW // 4):
-                for example in zip(*(column.slice(at, WINDOW // 4).to_pylist() for column in batch.columns)):
-                    packer.add((example[0], example[1] or b"", example[2]))
+            keys, prompts = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+            for first, texts in text_slices(batch, "text"):
+                for row, ids in enumerate(tokenise(texts), first):
+                    packer.add((keys[row], ids, prompts[row]))
                 if len(packer.waiting) >= WINDOW:
                     packer.pack(WINDOW // 2)
-                yield from placed(kind)
+                if len(packer.placed) >= WINDOW:
+                    yield packer.pieces(batch.column(0).type)
+            if batch.num_rows:
+                kind = batch.column(0).type
         packer.pack(0)
-        if kind is not None:
-            yield from placed(kind)
+        if packer.placed:
+            yield packer.pieces(kind)
 
     return rows.mapInArrow(run, f"example {key_type}, start bigint, length bigint, doc_tokens bigint, "
                                 "sequence_id bigint, offset bigint, token_ids binary").withColumnRenamed("example", key)
