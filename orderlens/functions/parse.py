@@ -25,7 +25,7 @@ def coerce_amount(c) -> Column:
 
 def coerce_quantity(c) -> Column:
     """A number truncated toward zero as bigint; anything else (null too) is 0."""
-    return F.coalesce(_col(c).try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(_col(c).try_cast("decimal(38,18)").try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def parse_order_date(c) -> Column:

@@ -9,11 +9,14 @@ cluster's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, itemsets, rfm, sketches
 from orderlens.plans import analysis, dashboard, migration, models, refresh, reports
-from orderlens.session import scratch_path
+from orderlens.session import materialized, scratch_path, shared_dir
 from orderlens.sources import store
 from orderlens.sources.catalog import read_table
 from orderlens.sources.feed import raw_feed
@@ -32,6 +35,14 @@ class Workload:
             self._cache[name] = build()
         return self._cache[name]
 
+    def parse_once(self) -> Workload:
+        """Store the parsed feed, for jobs that read transactions and cancelled
+        lines several times."""
+        parsed = materialized(cleaning.parse_feed(self.raw).withColumn("_disposition", cleaning.disposition()), "feed")
+        self._cache["transactions"] = cleaning.transactions_from(parsed.filter(F.col("_disposition") == "kept"))
+        self._cache["cancelled"] = cleaning.cancelled_from(parsed.filter(F.col("_disposition") == "cancelled"))
+        return self
+
     @property
     def raw(self) -> DataFrame:
         return self._get("raw", lambda: raw_feed(self.spark, self.data_dir))
@@ -57,11 +68,16 @@ class Workload:
 
 
 # --- ingest and core tables -------------------------------------------------
-# The table-building queries store their table (replacing any earlier version
-# at that path) and return the stored rows.
+# The table-building queries store their table, which replaces the one of an
+# earlier run for every reader, and return the stored rows.
+
+def warehouse_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the tables built from a data folder are kept: the same place on every run."""
+    return f"{shared_dir(spark)}/orderlens-tables/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
-def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    warehouse = scratch_path(spark, "warehouse")
+
+def _stored(spark: SparkSession, data_dir: str, df: DataFrame, table: str) -> DataFrame:
+    warehouse = warehouse_path(spark, data_dir)
     store.write_layout(df, warehouse, table)
     return store.read_stored(spark, warehouse, table, df.columns)
 
@@ -73,27 +89,27 @@ def raw_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the transactions table: valid, non-cancelled, positive, tidied lines."""
-    return _stored(spark, Workload(spark, data_dir).transactions, "transactions")
+    return _stored(spark, data_dir, Workload(spark, data_dir).transactions, "transactions")
 
 
 def cancelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the cancelled_orders table: cancelled lines with their raw text."""
-    return _stored(spark, Workload(spark, data_dir).cancelled, "cancelled_orders")
+    return _stored(spark, data_dir, Workload(spark, data_dir).cancelled, "cancelled_orders")
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the customers table: RFM metrics, quintile scores, segment, high-value flag."""
-    return _stored(spark, Workload(spark, data_dir).customers, "customers")
+    return _stored(spark, data_dir, Workload(spark, data_dir).customers, "customers")
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the products table: units, revenue and distinct orders per product."""
-    return _stored(spark, Workload(spark, data_dir).products, "products")
+    return _stored(spark, data_dir, Workload(spark, data_dir).products, "products")
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every feed row the cleaning drops, with the first reason that applies."""
-    return _stored(spark, cleaning.feed_quarantine(Workload(spark, data_dir).raw), "feed_quarantine")
+    return _stored(spark, data_dir, cleaning.feed_quarantine(Workload(spark, data_dir).raw), "feed_quarantine")
 
 
 # --- the ten report views ---------------------------------------------------
@@ -157,7 +173,7 @@ def customer_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_value_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact interpolated 80th-percentile spend and how many customers reach it."""
-    return rfm.high_value_cutoff(Workload(spark, data_dir).customers)
+    return rfm.high_value_cutoff(*rfm.customer_rfm_with_cutoff(Workload(spark, data_dir).transactions))
 
 
 # --- dashboard datasets -----------------------------------------------------
@@ -231,7 +247,7 @@ def segment_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-page cards: flagged customers, cancellations, rate and states with cancellations."""
-    w = Workload(spark, data_dir)
+    w = Workload(spark, data_dir).parse_once()
     return dashboard.risk_summary(reports.anomalous_customers(w.transactions, w.customers),
                                   reports.kpis(w.transactions, w.cancelled),
                                   reports.cancellation_by_state(w.cancelled))
@@ -379,13 +395,13 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four stored tables and report views; rows stored per table."""
-    warehouse = scratch_path(spark, "warehouse")
+    warehouse = warehouse_path(spark, data_dir)
     return refresh.order_feed_refresh(spark, Workload(spark, data_dir).raw, warehouse)
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the report views as CSV and a JSON bundle; records per dataset."""
-    warehouse = scratch_path(spark, "warehouse")
+    warehouse = warehouse_path(spark, data_dir)
     refresh.order_feed_refresh(spark, Workload(spark, data_dir).raw, warehouse)
     tables = refresh.stored_tables(spark, warehouse)
     return refresh.report_export(spark, tables, scratch_path(spark, "export"))
@@ -394,14 +410,14 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitioned_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all four tables in their lookup layouts; rows per month partition
     of the stored transactions."""
-    warehouse = scratch_path(spark, "warehouse")
+    warehouse = warehouse_path(spark, data_dir)
     refresh.order_feed_refresh(spark, Workload(spark, data_dir).raw, warehouse).collect()
     return store.rows_per_partition(spark, f"{warehouse}/transactions", "year_month")
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between segments from one month-end scoring to the next."""
-    return migration.segment_migration(Workload(spark, data_dir).transactions)
+    return migration.segment_migration(Workload(spark, data_dir).parse_once().transactions)
 
 
 # --- learned models ---------------------------------------------------------
@@ -412,7 +428,7 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
 def cancellation_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out lines with a learned probability of cancellation."""
+    """Every dated line with a learned probability of cancellation."""
     return models.cancellation_propensity(Workload(spark, data_dir).raw)
 
 

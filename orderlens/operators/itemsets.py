@@ -26,15 +26,10 @@ def _pair_counts(basket: DataFrame, keep: DataFrame) -> DataFrame:
     Pairs come only from orders that hold both items, and only among the
     kept (frequent) items of each order.
     """
-    sets = (basket.join(keep, "item").groupBy("order_id")
-            .agg(F.array_sort(F.collect_list("item")).alias("s"))
-            .filter(F.size("s") >= 2))
-    idx = F.sequence(F.lit(0), F.size("s") - 2)
-    pairs = sets.select(F.explode(F.flatten(F.transform(idx, lambda i: F.transform(
-        F.slice("s", i + 2, F.size("s")), lambda b: F.struct(F.col("s")[i].alias("a"), b.alias("b"))))))
-        .alias("p"))
-    return pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("orders"))
+    kept = basket.join(keep, "item")
+    left, right = (kept.select("order_id", F.col("item").alias(name)) for name in ("a", "b"))
+    return (left.join(right, "order_id").where(F.col("a") < F.col("b"))
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders")))
 
 
 def _candidates(frequent: DataFrame, k: int) -> DataFrame:

@@ -66,14 +66,15 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_by: list[str]
 
     One global rank over (groups, ordering) does the work; a row's rank in
     its group is its global rank minus the rows of all earlier groups.  A
-    group as large as the whole input is still split across partitions.
+    group as large as the whole input is still split across partitions.  Meant
+    for few groups: their sizes are broadcast, one small row for each.
     """
     if not group_cols:
         return global_rank(df, order_by, rank_col, size_col, num_partitions)
     ranked = global_rank(df, group_cols + order_by, "_grank", None, num_partitions)
     sizes = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(size_col),
                                             F.min("_grank").alias("_first"))
-    return (ranked.join(sizes, group_cols)
+    return (ranked.join(F.broadcast(sizes), group_cols)
             .withColumn(rank_col, (F.col("_grank") - F.col("_first") + 1).cast("bigint"))
             .drop("_grank", "_first"))
 

@@ -105,7 +105,7 @@ def score_customers(metrics: DataFrame, bins: int = 5,
         F.max(F.when(F.col("metric") == "m", quintile_score("_rank", "_n", bins))).alias("_q_m"))
     scored = base.join(scores, group_cols + ["customer_id"])
     if group_cols:
-        scored = scored.join(cutoff.select(*group_cols, F.col("cutoff").alias("_cutoff")), group_cols)
+        scored = scored.join(F.broadcast(cutoff.select(*group_cols, F.col("cutoff").alias("_cutoff"))), group_cols)
         cutoff_value = F.col("_cutoff")
     else:
         cutoff_value = cutoff.select("cutoff").scalar()
@@ -141,11 +141,16 @@ def customer_rfm_with_cutoff(transactions: DataFrame, bins: int = 5) -> tuple[Da
     return score_customers(metrics, bins, stored=True)
 
 
-def high_value_cutoff(customers: DataFrame) -> DataFrame:
-    """One row: the exact 80th-percentile spend, customers and customers at or above it."""
-    ranked = global_rank(customers.select("customer_id", "monetary"),
-                         ["monetary", "customer_id"], rank_col="_m_rank", total_col="_n")
-    cutoff = interpolated_percentile(ranked, "monetary", "_m_rank", "_n")
+def high_value_cutoff(customers: DataFrame, cutoff: DataFrame | None = None) -> DataFrame:
+    """One row: the exact 80th-percentile spend, customers and customers at or above it.
+
+    ``cutoff`` is what ``customer_rfm_with_cutoff`` returned with the customers;
+    without it they are ranked by spend again.
+    """
+    if cutoff is None:
+        ranked = global_rank(customers.select("customer_id", "monetary"),
+                             ["monetary", "customer_id"], rank_col="_m_rank", total_col="_n")
+        cutoff = interpolated_percentile(ranked, "monetary", "_m_rank", "_n")
     value = cutoff.select("cutoff").scalar()
     counts = customers.agg(
         F.count(F.lit(1)).alias("n_customers"),

@@ -19,7 +19,6 @@ from orderlens.functions.numeric import money, ratio_rounded
 from orderlens.functions.sqltext import sql_money, sql_ratio_rounded
 from orderlens.functions.text import WHITESPACE, fold_spaces_lower, strip_text
 from orderlens.operators.cleaning import FEED_CTES_SQL, _SQL_WS
-from orderlens.operators.joins import join_catalogue
 from orderlens.operators.rfm import identified_lines
 from orderlens.schemas import RAW_TEXT_COLUMNS
 
@@ -173,7 +172,7 @@ def canonical_state_spend(transactions: DataFrame, directory: DataFrame) -> Data
     for the join.
     """
     states = directory.select(F.col("postal_code").alias("customer_id"), F.col("state").alias("_state"))
-    joined = join_catalogue(transactions, states, "customer_id", "left")
+    joined = transactions.join(states, "customer_id", "left")
     return (joined.groupBy(F.col("_state").alias("state"))
             .agg(F.countDistinct("order_id").alias("orders"),
                  F.countDistinct("customer_id").alias("customers"),
@@ -185,7 +184,7 @@ def canonical_state_spend(transactions: DataFrame, directory: DataFrame) -> Data
 def unlisted_sku_lines(transactions: DataFrame, listings: DataFrame) -> DataFrame:
     """Sold lines whose cleaned sku matches no listing exactly."""
     listed = listings.select("sku").distinct()
-    return (join_catalogue(transactions, listed, "sku", "left_anti")
+    return (transactions.join(listed, "sku", "left_anti")
             .select("row_order", "order_id", "sku", "amount"))
 
 
@@ -201,17 +200,17 @@ def current_listings(listings: DataFrame) -> DataFrame:
 def price_at_order(transactions: DataFrame, listings: DataFrame) -> DataFrame:
     """Every sold line with the list price in force on its order date.
 
-    As-of join done in two equi-joins: the distinct (sku, date) pairs are
-    matched to their sku's listings and reduced to the latest listing before
-    the end of the day; the lines then pick up that price by (sku, date).
-    The listing in force wins even when its price is null.
+    A listing holds from its day until the next listing of the sku, so each line
+    meets one listing at most in a single join on sku and day.  The listing in
+    force wins even when its price is null.
     """
-    pairs = transactions.select("sku", "date").distinct()
-    candidates = pairs.join(listings.select("sku", "listed_at", "list_price"), "sku") \
-        .filter(F.col("listed_at") < F.date_add("date", 1).cast("timestamp_ntz"))
-    in_force = candidates.groupBy("sku", "date").agg(
-        F.max_by("list_price", "listed_at").alias("list_price"))
-    priced = join_catalogue(transactions, in_force, ["sku", "date"], "left")
+    following = F.lead("listed_at").over(Window.partitionBy("sku").orderBy("listed_at"))
+    terms = listings.select("sku", "list_price", F.col("listed_at").alias("_from"), following.alias("_until"))
+    day_end = F.date_add("date", 1).cast("timestamp_ntz")
+    lines = transactions.select("row_order", "order_id", "sku", "date", "qty", "amount", day_end.alias("_day_end"))
+    priced = (lines.join(terms.withColumnRenamed("sku", "_sku"),
+                         (F.col("sku") == F.col("_sku")) & (F.col("_from") < F.col("_day_end"))
+                         & (F.col("_until").isNull() | (F.col("_until") >= F.col("_day_end"))), "left"))
     implied = F.lit(100.0) * (F.lit(1.0) - F.col("amount").cast("double")
                               / (F.col("qty") * F.col("list_price")))
     discount = F.when(F.col("list_price").isNotNull() & (F.col("list_price") != 0),
@@ -221,9 +220,15 @@ def price_at_order(transactions: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
-    """Groups of feed rows equal in every column but row_order, with 2+ rows."""
+    """Groups of feed rows equal in every column but row_order, with 2+ rows.
+
+    Only rows whose hash repeats are compared in full, so the wide text columns
+    of all other rows are never shuffled.
+    """
     content = [c for c in raw.columns if c != "row_order"]
-    groups = raw.groupBy(*content).agg(
+    hashed = raw.withColumn("_hash", F.xxhash64(*content))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    groups = hashed.join(repeated, "_hash", "left_semi").groupBy(*content).agg(
         F.min("row_order").alias("first_row_order"),
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("row_order").alias("n_row_orders"))

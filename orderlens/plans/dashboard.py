@@ -7,13 +7,12 @@ exactly as the chart shows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_label
 from orderlens.functions.numeric import safe_divide
 from orderlens.functions.text import default_label
-from orderlens.operators.ranking import global_rank
 from orderlens.operators.sampling import exact_sample
 from orderlens.plans import reports
 
@@ -96,10 +95,8 @@ def segment_counts(customers: DataFrame) -> DataFrame:
 
 def category_list(category_spend: DataFrame) -> DataFrame:
     """Categories for the slicer with their place in category_spend's order."""
-    ranked = global_rank(category_spend.select("category", (-F.col("revenue")).alias("_neg")),
-                         ["_neg", "category"], rank_col="position")
-    return (ranked.select("category", F.col("position").cast("int").alias("position"))
-            .orderBy("position"))
+    place = F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc_nulls_first("category")))  # few categories
+    return category_spend.select("category", place.cast("int").alias("position")).orderBy("position")
 
 
 def share_of_total(df: DataFrame, label: str, value: str, pct: str = "pct") -> DataFrame:

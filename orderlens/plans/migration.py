@@ -53,7 +53,7 @@ def metrics_by_snapshot(transactions: DataFrame, months: list[str]) -> DataFrame
         F.sum("_amount").over(upto).cast("decimal(28,4)").alias("monetary"),
         *[F.min(c).over(upto).alias(c) for c in loc_cols])
     snapshot_end = running.groupBy("snapshot").agg(F.date_add(F.max("last_date"), 1).alias("_snap_date"))
-    return (running.join(snapshot_end, "snapshot")
+    return (running.join(F.broadcast(snapshot_end), "snapshot")  # one row a month
             .select("snapshot", "customer_id",
                     F.datediff("_snap_date", "last_date").cast("int").alias("recency_days"),
                     "frequency", "monetary",

@@ -27,6 +27,7 @@ from orderlens.functions.numeric import money
 from orderlens.functions.text import fold_spaces_lower, strip_text
 from orderlens.operators import cleaning
 from orderlens.operators.rfm import identified_lines
+from orderlens.session import materialized
 
 
 def holdout_flag(key, test_percent: int = 20, seed: int = 7):
@@ -35,11 +36,12 @@ def holdout_flag(key, test_percent: int = 20, seed: int = 7):
 
 
 def rfm_kmeans_segments(customers: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
-    """Cluster customers on standardised (recency_days, frequency, log spend)."""
+    """Cluster customers on standardised (recency_days, log frequency, log spend)."""
     data = customers.select("customer_id", "segment", "recency_days", "frequency", "monetary",
-                            F.log1p(F.col("monetary").cast("double")).alias("log_monetary"))
+                            F.log1p(F.col("monetary").cast("double")).alias("log_monetary"),
+                            F.log1p("frequency").alias("log_frequency"))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=["recency_days", "frequency", "log_monetary"], outputCol="_raw"),
+        VectorAssembler(inputCols=["recency_days", "log_frequency", "log_monetary"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
@@ -61,9 +63,9 @@ def _level(c):
 
 
 def cancellation_examples(raw: DataFrame) -> DataFrame:
-    """Lines with an id, date and amount, labelled 1 when cancelled."""
-    parsed = cleaning.parse_feed(raw).filter(
-        F.col("order_id").isNotNull() & F.col("_date").isNotNull() & F.col("_amount").isNotNull())
+    """Lines with an id and a date, labelled 1 when cancelled.  Many cancelled
+    lines have no amount, so a missing price is a feature of its own."""
+    parsed = cleaning.parse_feed(raw).filter(F.col("order_id").isNotNull() & F.col("_date").isNotNull())
     return parsed.select(
         "row_order", "order_id",
         F.col("_cancelled").cast("double").alias("label"),
@@ -72,28 +74,29 @@ def cancellation_examples(raw: DataFrame) -> DataFrame:
         _level(strip_text("fulfilment")).alias("fulfilment"),
         _level(F.col("ship_service_level")).alias("service_level"),
         _level(F.col("sales_channel")).alias("channel"),
-        F.log1p(F.greatest(F.col("_amount").cast("double"), F.lit(0.0))).alias("log_price"),
+        F.log1p(F.greatest(F.coalesce(F.col("_amount").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_price"),
+        F.col("_amount").isNull().cast("double").alias("no_price"),
         F.month("_date").cast("string").alias("month"))
 
 
 def cancellation_propensity(raw: DataFrame) -> DataFrame:
-    """Held-out lines with their predicted cancellation probability.
+    """Every line with an id and a date, and its predicted cancellation probability.
 
-    Columns: row_order, order_id, cancelled (the label), probability.
+    Columns: row_order, order_id, cancelled (the label), probability, split: the
+    model is fitted on the ``train`` lines only.
     """
-    data = cancellation_examples(raw).withColumn("_test", holdout_flag(F.col("row_order")))
+    data = materialized(cancellation_examples(raw).withColumn("_test", holdout_flag(F.col("row_order"))), "examples")
     cats = ["category", "state", "fulfilment", "service_level", "channel", "month"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats],
-                                outputCols=[f"{c}_oh" for c in cats], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["log_price"],
-                                  outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                                     regParam=0.01))
-    model = Pipeline(stages=stages).fit(data.filter(~F.col("_test")))
-    scored = model.transform(data.filter(F.col("_test")))
-    return scored.select("row_order", "order_id", F.col("label").cast("int").alias("cancelled"),
-                         vector_to_array("probability")[1].alias("probability"))
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats], handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["log_price", "no_price"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+    ]).fit(data.filter(~F.col("_test")))
+    return model.transform(data).select(
+        "row_order", "order_id", F.col("label").cast("int").alias("cancelled"),
+        vector_to_array("probability")[1].alias("probability"),
+        F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
 def churn_examples(transactions: DataFrame, horizon_days: int = 90) -> DataFrame:
@@ -120,8 +123,8 @@ def churn_examples(transactions: DataFrame, horizon_days: int = 90) -> DataFrame
 
 def churn_propensity(transactions: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Per customer: churned label, predicted churn probability and split."""
-    data = churn_examples(transactions, horizon_days).withColumn(
-        "_test", holdout_flag(F.col("customer_id")))
+    data = materialized(churn_examples(transactions, horizon_days).withColumn(
+        "_test", holdout_flag(F.col("customer_id"))), "examples")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["recency_days", "frequency", "log_monetary", "tenure_days"],
                         outputCol="_raw"),
@@ -138,12 +141,13 @@ def churn_propensity(transactions: DataFrame, horizon_days: int = 90) -> DataFra
 def category_revenue_forecast(transactions: DataFrame, window_months: int = 6) -> DataFrame:
     """Next month's revenue per category from a least-squares linear trend
     over the trailing ``window_months`` calendar months (months without
-    sales count as 0); never below 0."""
-    monthly = transactions.groupBy("category", F.trunc("date", "month").alias("_m")) \
-        .agg(F.sum("total_amount").cast("double").alias("_rev"))
+    sales count as 0); never below 0.  A category without recent sales has a
+    forecast of 0."""
+    monthly = materialized(transactions.groupBy("category", F.trunc("date", "month").alias("_m"))
+                           .agg(F.sum("total_amount").cast("double").alias("_rev")), "monthly")
     last = monthly.agg(F.max("_m")).scalar()
     first = F.add_months(last, -(window_months - 1))
-    cats = monthly.filter(F.col("_m") >= first).select("category").distinct()
+    cats = monthly.select("category").distinct()
     grid = cats.select("category", F.explode(F.sequence(F.lit(0), F.lit(window_months - 1))).alias("t")) \
         .withColumn("_m", F.add_months(first, F.col("t")))
     series = grid.join(monthly, ["category", "_m"], "left").withColumn("y", F.coalesce("_rev", F.lit(0.0)))

@@ -133,13 +133,12 @@ def anomalous_customers(transactions: DataFrame, customers: DataFrame,
         "customer_id", "n_orders",
         ratio_rounded(total, n).alias("avg_order_value"),
         money(peak).alias("peak_order_value"),
-        spike.alias("spike_pct"))
+        spike.alias("spike_pct")).orderBy(F.desc("spike_pct"), "customer_id").limit(k)
     lookup = customers.select("customer_id", "segment", "state", "is_high_value")
     return (scored.join(lookup, "customer_id", "left")
             .select("customer_id", "n_orders", "avg_order_value", "peak_order_value",
                     "spike_pct", "segment", "state", "is_high_value")
-            .orderBy(F.desc("spike_pct"), "customer_id")
-            .limit(k))
+            .orderBy(F.desc("spike_pct"), "customer_id"))
 
 
 def cancellation_by_state(cancelled: DataFrame) -> DataFrame:

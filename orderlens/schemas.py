@@ -13,12 +13,6 @@ RAW_TEXT_COLUMNS = [
     "ship_postal_code", "ship_country", "promotion_ids", "b2b", "fulfilled_by",
 ]
 
-RAW_FEED_SCHEMA = T.StructType(
-    [T.StructField("row_order", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS]
-    + [T.StructField("exported_at", T.TimestampNTZType())]
-)
-
 # Schema of the feed as stored in Parquet (the dump's ``index`` column still
 # carries its original name there).
 STORED_FEED_SCHEMA = T.StructType(
@@ -41,31 +35,6 @@ NA_TOKENS = [
     "nan", "null",
 ]
 
-TRANSACTIONS_DDL = (
-    "row_order bigint, order_id string, customer_id string, sku string, style string, "
-    "category string, qty bigint, amount decimal(18,4), total_amount decimal(18,4), "
-    "date date, year int, month int, year_month string, day_of_week string, status string, "
-    "fulfilment string, ship_city string, ship_state string, ship_postal_code double, "
-    "ship_country string, b2b int"
-)
-
-CANCELLED_DDL = (
-    "row_order bigint, order_id string, date date, category string, sku string, "
-    "ship_city string, ship_state string, ship_country string, qty bigint, "
-    "amount decimal(18,4), status string"
-)
-
-CUSTOMERS_DDL = (
-    "customer_id string, recency_days int, frequency bigint, monetary decimal(28,4), "
-    "country string, state string, city string, r_score int, f_score int, m_score int, "
-    "rfm_score string, rfm_total int, segment string, is_high_value int"
-)
-
-PRODUCTS_DDL = (
-    "sku string, style string, category string, units_sold bigint, "
-    "revenue decimal(28,4), orders bigint"
-)
-
 STATUS_UPDATES_SCHEMA = T.StructType([
     T.StructField("update_id", T.LongType()),
     T.StructField("order_id", T.StringType()),

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.schemas import NA_TOKENS, RAW_TEXT_COLUMNS, REQUIRED_COLUMNS
@@ -72,15 +73,24 @@ def normalize_feed(df: DataFrame, row_order_column: str = "index") -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a feed that arrives in fewer splits than the session has
-    task slots (for example one large unsplittable file), so row-local
-    cleaning uses every core.  A feed of many files is left untouched.
+def file_order(df: DataFrame) -> Column:
+    """A number for each row of a file scan that rises in the order of file name and
+    place in the file, for feeds without a row number.
+
+    From the top, its bits are the file's rank (14), the megabyte where the row's
+    split starts (22) and the row's place in its task (27), so splits must be at
+    least a megabyte apart.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    names = [row[0] for row in df.select("_metadata.file_path").distinct().orderBy("file_path").collect()]
+    file = F.array_position(F.array(*map(F.lit, names)), F.col("_metadata.file_path")) - 1
+    split = F.floor(F.col("_metadata.file_block_start") / (1 << 20)).cast("long")
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 27) - 1))
+    return F.shiftleft(file, 49) + F.shiftleft(split, 27) + place
+
+
+def with_row_order(df: DataFrame) -> DataFrame:
+    """A scanned feed with an ``index`` column, its own or else the file order."""
+    return df if "index" in df.columns else df.withColumn("index", file_order(df))
 
 
 def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -100,7 +110,7 @@ def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
         else:
             fields.append(T.StructField(name, T.StringType()))
     fixed = spark.read.schema(T.StructType(fields)).parquet(path)
-    return spread(normalize_feed(fixed))
+    return normalize_feed(with_row_order(fixed))
 
 
 def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -114,7 +124,7 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
               .option("inferSchema", False).option("multiLine", multi_line)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("nullValue", None).option("emptyValue", ""))
-    return spread(normalize_feed(reader.csv(path)))
+    return normalize_feed(with_row_order(reader.csv(path)))
 
 
 def raw_feed(spark: SparkSession, data_dir: str, table: str = "order_lines") -> DataFrame:
@@ -123,4 +133,4 @@ def raw_feed(spark: SparkSession, data_dir: str, table: str = "order_lines") ->
 
 
 __all__ = ["MissingColumnsError", "normalize_feed", "normalize_header", "raw_feed",
-           "read_feed_csv", "read_feed_parquet", "spread"]
+           "read_feed_csv", "read_feed_parquet"]

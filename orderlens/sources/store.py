@@ -4,12 +4,19 @@ Tables are Parquet datasets laid out for the lookups the reports make:
 transactions partitioned by month and sorted by date and customer inside each
 file (so date and customer filters skip row groups), customers partitioned
 by segment, products sorted by category, cancelled lines sorted by state.
-A write replaces the table's previous version in full, so re-running a job
-(or running it again after a failure part-way) leaves the same tables.
+
+A table is a folder of versions.  A write adds a complete new version, and a
+read takes the newest complete one, so a new run replaces what readers see, a
+failed write leaves the old version in place, and a query that is still reading
+an old version is not disturbed.  Old versions are left to the retention rules
+of the storage.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +33,7 @@ TABLE_LAYOUTS = {
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` in the given layout.
+    """Store ``df`` as the newest version of the table at ``path``, in the given layout.
 
     Rows are rebalanced on the partition columns and the first sort column,
     so adaptive execution sizes the write tasks from the data itself: a huge
@@ -39,10 +46,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     keys = partition_by + sort_by
     if keys:
         df = df.hint("rebalance", *(partition_by + sort_by[:1])).sortWithinPartitions(*keys)
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest complete version of the table at ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+    if not files:
+        raise FileNotFoundError(f"no stored table at {path}")
+    return max(file.getPath().getParent().toString() for file in files)
 
 
 def write_layout(df: DataFrame, root: str, table: str) -> str:
@@ -55,13 +71,13 @@ def write_layout(df: DataFrame, root: str, table: str) -> str:
 
 def read_stored(spark: SparkSession, root: str, table: str, columns: list[str] | None = None) -> DataFrame:
     """Read a stored table back (partition columns are restored as columns)."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{table}")
+    df = spark.read.parquet(newest_version(spark, f"{root.rstrip('/')}/{table}"))
     return df.select(*columns) if columns else df
 
 
 def rows_per_partition(spark: SparkSession, path: str, column: str) -> DataFrame:
     """Rows stored in each partition directory of a partitioned table."""
-    return (spark.read.parquet(path).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+    return (spark.read.parquet(newest_version(spark, path)).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
             .orderBy(column))
 
 
@@ -87,7 +103,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     gathered into one file in its row order (``coalesce`` keeps the order of
     sorted partitions), which suits report-sized results only.
     """
-    (plain_text(df).coalesce(1).write.mode("overwrite")
+    (plain_text(df).coalesce(1).write
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
@@ -113,4 +129,4 @@ def export_json_bundle(spark: SparkSession, datasets: dict[str, DataFrame], path
     fields = [records(df).select("records").scalar().alias(name) for name, df in datasets.items()]
     bundle = spark.range(1).select(
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
-    bundle.coalesce(1).write.mode("overwrite").text(path)
+    bundle.coalesce(1).write.text(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.plans import models
+from orderlens.sources.feed import raw_feed
 
 
 def test_kmeans_assigns_every_customer(spark, sf001):
@@ -25,12 +26,12 @@ def test_churn_model_beats_chance_on_held_out_customers(spark, sf001):
     assert auc > 0.6
 
 
-def test_cancellation_probabilities_are_held_out(spark, sf001):
-    scored = jobs.cancellation_propensity(spark, sf001)
-    stats = scored.agg(F.min("probability"), F.max("probability"), F.count(F.lit(1))).first()
-    assert 0.0 <= stats[0] <= stats[1] <= 1.0
-    total = jobs.cancelled_lines(spark, sf001).count() + jobs.clean_transactions(spark, sf001).count()
-    assert 0 < stats[2] < total
+def test_cancellation_model_scores_every_line_and_beats_chance(spark, sf001):
+    scored = jobs.cancellation_propensity(spark, sf001).withColumn("cancelled", F.col("cancelled").cast("double"))
+    assert scored.count() == models.cancellation_examples(raw_feed(spark, sf001)).count()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="cancelled").evaluate(
+        scored.filter("split = 'test'"))
+    assert auc > 0.6
 
 
 def test_forecast_follows_a_linear_series(spark):
@@ -41,3 +42,11 @@ def test_forecast_follows_a_linear_series(spark):
     assert out["forecast_month"] == "2022-07"
     assert out["forecast_revenue"] == 700.0
     assert out["monthly_trend"] == 100.0
+
+
+def test_forecast_keeps_dormant_categories(spark):
+    # Made-up revenue: one category stopped selling a year ago.
+    rows = [("tunic", datetime.date(2022, 6, 1), decimal.Decimal(10)), ("saree", datetime.date(2021, 6, 1), decimal.Decimal(10))]
+    tx = spark.createDataFrame(rows, "category string, date date, total_amount decimal(18,4)")
+    found = {r["category"]: r["forecast_revenue"] for r in models.category_revenue_forecast(tx).collect()}
+    assert found["saree"] == 0.0 and set(found) == {"saree", "tunic"}

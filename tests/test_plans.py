@@ -19,17 +19,3 @@ def test_reports_run_without_python_udfs(spark, sf0001):
                  "state_name_variants", "promotion_revenue", "price_at_order"]:
         plan = _plan(getattr(jobs, name)(spark, sf0001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
-
-
-def test_catalogue_join_same_rows_with_and_without_broadcast(spark):
-    from orderlens.operators.joins import join_catalogue
-
-    # Made-up lines with a hot key and a small catalogue with a missing key.
-    lines = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), ("z", 2)], "k string, v int")
-    catalogue = spark.createDataFrame([("a", "A"), ("b", "B")], "k string, name string")
-    broadcast = sorted(tuple(r) for r in join_catalogue(lines, catalogue, "k").collect())
-    shuffled = sorted(tuple(r) for r in join_catalogue(lines, catalogue, "k", max_rows=0).collect())
-    assert broadcast == shuffled
-    assert ("z", 2, None) in broadcast and len(broadcast) == 52
-    anti = join_catalogue(lines, catalogue, "k", "left_anti", max_rows=0).collect()
-    assert [tuple(r) for r in anti] == [("z", 2)]

@@ -5,6 +5,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
@@ -43,8 +44,8 @@ def test_partitioned_write_layout(spark, sf0001, scratch):
     path = os.path.join(scratch, "tx")
     counts = {r[0]: r[1] for r in refresh.partitioned_table_write(spark, tx, path).collect()}
     assert counts == {r[0]: r[1] for r in tx.groupBy("year_month").count().collect()}
-    assert any(p.startswith("year_month=") for p in os.listdir(path))
-    back = spark.read.parquet(path).select(*cleaning.TRANSACTION_COLUMNS)
+    assert any(p.startswith("year_month=") for p in os.listdir(store.newest_version(spark, path).removeprefix("file:")))
+    back = spark.read.parquet(store.newest_version(spark, path)).select(*cleaning.TRANSACTION_COLUMNS)
     assert _multiset(back) == _multiset(tx)
 
 
@@ -80,7 +81,7 @@ def test_stored_layout_sorted_within_partitions(spark, sf0001, scratch):
     tx = jobs.clean_transactions(spark, sf0001)
     path = os.path.join(scratch, "sorted")
     store.write_table(tx, path, ["year_month"], ["date", "customer_id"])
-    files = spark.read.parquet(path).withColumn("_f", F.input_file_name())
+    files = spark.read.parquet(store.newest_version(spark, path)).withColumn("_f", F.input_file_name())
     for r in files.groupBy("_f").agg(F.collect_list(F.struct("date", "customer_id")).alias("rows")).collect():
         keys = [(x["date"], x["customer_id"]) for x in r["rows"]]
         assert keys == sorted(keys)
@@ -94,3 +95,19 @@ def test_dispositions_partition_the_feed(spark, odd):
     assert counts.get("cancelled", 0) == cleaning.cancelled_lines(raw).count()
     assert counts.get("quarantined", 0) == cleaning.feed_quarantine(raw).count()
     assert sum(counts.values()) == raw.count()
+
+
+def test_a_failed_write_leaves_the_stored_version(spark, scratch):
+    path = os.path.join(scratch, "table")
+    store.write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="made up"):
+        store.write_table(spark.range(5).select(F.raise_error(F.lit("made up for the test")).alias("id")), path)
+    assert spark.read.parquet(store.newest_version(spark, path)).count() == 3
+    store.write_table(spark.range(7), path)
+    assert spark.read.parquet(store.newest_version(spark, path)).count() == 7
+
+
+def test_jobs_keep_a_table_in_one_place(spark, odd):
+    first, again = (jobs.product_summary(spark, odd) for _ in range(2))
+    tables = {os.path.dirname(os.path.dirname(df.inputFiles()[0])) for df in (first, again)}
+    assert len(tables) == 1 and _multiset(first) == _multiset(again)

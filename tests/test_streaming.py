@@ -107,18 +107,25 @@ def test_status_stream_matches_batch(spark, scratch):
     assert _ms(got.select(*cols)) == _ms(want.select(*cols))
 
 
-def test_line_status_merge_is_idempotent(spark):
+def test_line_status_merge_keeps_the_latest_update_in_any_order(spark):
     # Made-up line keys and updates.
-    base = spark.createDataFrame([("o1", "s1", "Shipped"), ("o2", "s2", None)],
-                                 "order_id string, sku string, feed_status string")
-    upd = spark.createDataFrame(
-        [("o1", "s1", "Delivered", "2022-01-02 00:00:00"), ("o3", "s3", "Lost", "2022-01-03 00:00:00")],
-        "order_id string, sku string, status string, event_at string") \
-        .withColumn("event_at", F.col("event_at").cast("timestamp_ntz"))
-    once = status_stream.merge_line_status(base, upd)
-    twice = status_stream.merge_line_status(once, upd)
-    rows = {(r["order_id"], r["sku"]): (r["feed_status"], r["current_status"], r["source"])
-            for r in once.collect()}
+    base = status_stream.feed_line_status(spark.createDataFrame(
+        [("o1", "s1", "Shipped", 1), ("o2", "s2", None, 2), ("o4", "s4", "Pending", 3)],
+        "order_id string, sku string, status string, row_order bigint"))
+
+    def updates(*rows):
+        return spark.createDataFrame(
+            rows, "order_id string, sku string, status string, event_at string, update_id bigint") \
+            .withColumn("event_at", F.col("event_at").cast("timestamp_ntz"))
+
+    early = updates(("o1", "s1", "Delivered", "2022-01-05 00:00:00", 1), ("o3", "s3", "Lost", "2022-01-03 00:00:00", 2))
+    late = updates(("o1", "s1", "In Transit", "2022-01-02 00:00:00", 3), ("o4", "s4", "Cancelled", "2022-01-04 00:00:00", 4),
+                   ("o3", "s3", "Found", "2022-01-03 00:00:00", 5))
+    merged = base
+    for batch in (early, late, early):
+        merged = status_stream.merge_line_status(merged, batch)
+    rows = {(r["order_id"], r["sku"]): (r["feed_status"], r["current_status"], r["source"]) for r in merged.collect()}
     assert rows == {("o1", "s1"): ("Shipped", "Delivered", "update"), ("o2", "s2"): (None, None, "feed"),
-                    ("o3", "s3"): (None, "Lost", "update")}
-    assert _ms(twice) == _ms(once)
+                    ("o3", "s3"): (None, "Found", "update"), ("o4", "s4"): ("Pending", "Cancelled", "update")}
+    other = status_stream.merge_line_status(status_stream.merge_line_status(base, late), early)
+    assert _ms(other) == _ms(merged)
