@@ -39,8 +39,6 @@ TASK_SUBSETS = 2_000_000
 TASK_SHINGLES = 3_000_000
 # Rows of a (document, block) table that are broadcast at most.
 BROADCAST_ROWS = 2_000_000
-# Words whose hashes a task remembers.
-REMEMBERED_WORDS = 400_000
 
 _ODD = np.random.default_rng(5).integers(0, 1 << 63, SHINGLE_WORDS + 3, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -52,27 +50,56 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-class Shingler(dict):
-    """Turns texts into sorted arrays of distinct 64-bit shingle hashes."""
+# For hashing words: a random odd digit for each byte, none for white space and the
+# small letter's for a capital; powers of a base, and their inverses modulo 2**64.
+_DIGITS = np.random.default_rng(6).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_DIGITS[65:91] = _DIGITS[97:123]
+_DIGITS[[9, 10, 11, 12, 13, 32]] = 0
+_BASE = 0x9E3779B97F4A7C15
+_POWERS, _INVERSES = (np.cumprod(np.array([1] + [base] * ((1 << 20) - 1), np.uint64))
+                      for base in (_BASE, pow(_BASE, -1, 1 << 64)))
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-    def __call__(self, text: str) -> np.ndarray:
-        """Words are what lies between ASCII white space; A-Z count as a-z.  A text
-        with fewer words than a shingle is one shingle; one without words has none."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        words = text.encode("utf-8", "replace").lower().split()
-        if not words:
-            return np.zeros(0, np.uint64)
-        hashes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        count = max(1, len(words) - SHINGLE_WORDS + 1)
-        total = np.full(count, min(len(words), SHINGLE_WORDS), np.uint64)
-        for i, odd in enumerate(_ODD[:min(len(words), SHINGLE_WORDS)]):
-            total = total + _mix(hashes[i:i + count] * odd)
-        return np.unique(_mix(total))
+def _hash_words(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word: its bytes as the digits of a number, spread evenly.
+
+    The digits of the whole text are summed once; a word is the difference of two
+    sums, moved to its own start.
+    """
+    digits = _DIGITS[np.frombuffer(text, np.uint8)]
+    inside = np.concatenate([[False], digits != 0, [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    powers, inverses = _POWERS, _INVERSES
+    if len(text) > len(powers):
+        powers, inverses = (np.cumprod(np.full(len(text), base[1], np.uint64)) * inverse[1]
+                            for base, inverse in ((powers, inverses), (inverses, powers)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(digits * powers[:len(text)], dtype=np.uint64)])
+    starts, ends = edges[::2], edges[1::2]
+    return _mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def shingle_set(text: str) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct shingles of a whole text.
+
+    Words are what lies between ASCII white space; A-Z count as a-z.  A text with
+    fewer words than a shingle is one shingle; one without words has none.
+    """
+    data = text.encode("utf-8", "replace")
+    if len(data) <= len(_POWERS):
+        hashes = _hash_words(data)
+    else:  # a few thousand words at a time
+        words = data.split()
+        hashes = np.concatenate([_hash_words(b" ".join(words[i:i + 10_000])) for i in range(0, len(words), 10_000)]
+                                or [np.zeros(0, np.uint64)])
+    if not len(hashes):
+        return hashes
+    width = min(len(hashes), SHINGLE_WORDS)
+    count = len(hashes) - width + 1
+    total = np.full(count, width, np.uint64)
+    for i in range(width):
+        total += hashes[i:i + count] * _ODD[i]
+    total = np.sort(_mix(total))
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -148,9 +175,8 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shingler = Shingler()
     for batch in batches:
-        sets = [(set_key(s), len(s)) for _, texts in text_slices(batch, "text") for s in map(shingler, texts)]
+        sets = [(set_key(s), len(s)) for _, texts in text_slices(batch, "text") for s in map(shingle_set, texts)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array([s[0] for s in sets], pa.int64()),
              pa.array([s[1] for s in sets], pa.int64())], names=["doc_id", "text_key", "set_key", "n_shingles"])
@@ -188,7 +214,7 @@ def _links(rows: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _verify(group: pd.DataFrame) -> pd.DataFrame:
     """Links that span each component among the texts of a group."""
-    sets = {set_key(s): s for s in map(Shingler(), group["text"])}
+    sets = {set_key(s): s for s in map(shingle_set, group["text"])}
     keys, sizes = np.array([*sets], np.int64), np.array([len(s) for s in sets.values()], np.int64)
     owner = np.repeat(np.arange(len(keys)), sizes)
     _, token, held = np.unique(np.concatenate([*sets.values()]), return_inverse=True, return_counts=True)
@@ -239,7 +265,7 @@ def _file(parts: int):
     (band parity, subsets that may be left out)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, seen = Shingler(), set()
+        seen: set[int] = set()
         waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def dealt() -> pa.RecordBatch:
@@ -250,7 +276,7 @@ def _file(parts: int):
 
         for batch in batches:
             for _, texts in text_slices(batch, "text"):
-                for shingles in map(shingler, texts):
+                for shingles in map(shingle_set, texts):
                     owner = set_key(shingles)
                     if not len(shingles) or owner in seen:
                         continue
