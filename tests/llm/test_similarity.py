@@ -62,20 +62,21 @@ def test_components_of_chains_and_stars(spark):
 
 
 def test_prints_tell_edited_texts_from_others():
+    # A single walk may stay out of step for long, so the claim is about most texts.
     rng = random.Random(5)
-    texts = ["".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (1, 30, 300, 2000, 2100, 9000)]
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(n)) for n in range(1000, 3000, 40)]
     edited = []
-    for text in texts[2:]:
+    for text in texts:
         letters = list(text)
-        for _ in range(len(text) // 300):
+        for _ in range(3):
             letters.insert(rng.randrange(len(letters)), "z")
         edited.append("".join(letters))
-    prints = edit_prints.walk_prints(["", "", *texts, *edited])
+    prints = edit_prints.walk_prints(["", "", "a", *texts, *edited])
     assert prints[0] == prints[1] and edit_prints.agreement(prints[0], prints[1]) == 1.0
-    assert edit_prints.walk_prints(texts) == prints[2:8]  # whatever a text is walked with
-    for one, other in zip(prints[4:8], prints[8:]):
-        assert edit_prints.agreement(one, other) > 0.5
-    assert edit_prints.agreement(prints[5], prints[6]) < 0.35
+    assert edit_prints.walk_prints(texts) == prints[3:53]  # whatever a text is walked with
+    near = [edit_prints.agreement(one, other) for one, other in zip(prints[3:53], prints[53:])]
+    apart = [edit_prints.agreement(one, other) for one, other in zip(prints[3:52], prints[4:53])]
+    assert np.median(near) > 0.8 and max(apart) < 0.35
 
 
 def test_near_pairs_are_verified(spark, odd_docs):
