@@ -5,6 +5,10 @@ a fast Hadamard transform) and files every vector under its nearest signed axis.
 A query looks under its few nearest axes in each table; what it meets there is
 ranked by the exact inner product.
 
+Buckets tell directions, not lengths.  A few long vectors can be the nearest of
+many queries whatever their direction, so the vectors are counted by length, and
+where few have about the same length, every query is compared with all of them.
+
 Equal vectors are searched once and expanded at the end, and a bucket that holds
 many vectors is worked off in blocks, so no task grows with a hot bucket.
 """
@@ -23,6 +27,8 @@ from orderlens.session import materialized
 
 # Vectors of a bucket that are compared in one block.
 BLOCK_ROWS = 4096
+# Up to so many vectors of about the same length are compared with every query.
+FEW_ROWS = 256
 _HASHED = "hash_table int, bucket int, vector_key bigint, first_id bigint, vector binary"
 _BLOCK = ["hash_table", "bucket", "index_block", "query_block"]
 
@@ -77,10 +83,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "ve
         "queries")
     asked = known.join(queries.select("vector_key").distinct(), "vector_key", "left_semi")
 
-    shortest, longest = known.agg(F.min("length"), F.max("length")).first()
-    lift = longest if longest and longest - shortest > 1e-5 * longest else None
-    index = _hashed(known, tables, 1, lift)
-    asking = _hashed(asked, tables, probes, lift, queries=True)
+    # Lengths in a band differ by less than the root of 2.  Equal lengths that are
+    # rounded differently count from the longest, so they share a band.
+    longest = known.agg(F.max("length")).first()[0]
+    band = F.coalesce(F.floor(2 * (F.log2(F.lit(longest)) - F.log2("length"))), F.lit(-1))
+    banded = known.withColumn("band", band).withColumn("size", F.size("vector"))
+    few = F.broadcast(banded.groupBy("size", "band").agg((F.count("*") <= FEW_ROWS).alias("few")))
+    banded = banded.join(few, ["size", "band"]).select(*known.columns, "few")
+    index = _hashed(banded.where(~F.col("few")), tables, 1).unionByName(_together(banded.where("few")))
+    asking = _hashed(asked, tables, probes).unionByName(_together(asked))
     # One row for each axis of each table: a size that the parameters bound.
     blocks = (index.groupBy("hash_table", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("index_blocks"))
               .join(asking.groupBy("hash_table", "bucket").agg(
@@ -130,40 +141,50 @@ def _float_type(known: DataFrame) -> str:
     return "<f4" if dict(known.dtypes)["vector"] == "array<float>" else "<f8"
 
 
-def _hashed(known: DataFrame, tables: int, axes: int, lift: float | None, queries: bool = False) -> DataFrame:
-    """One row for each table and axis that a vector is filed under or looks at.
-
-    With ``lift`` (the greatest length, where lengths differ) indexed vectors get
-    one more component that brings all to that length, and queries a 0: the
-    nearest direction is then the largest inner product.
-    """
+def _hashed(known: DataFrame, tables: int, axes: int) -> DataFrame:
+    """One row for each table and axis that a vector is filed under or looks at."""
     float_type = _float_type(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(2)
-            sizes = np.diff(lists.offsets.to_numpy())
-            for size in np.unique(sizes):
-                rows = np.nonzero(sizes == size)[0]
-                x = np.array([lists[int(row)].as_py() for row in rows], "f8").reshape(len(rows), size)
+            for size, rows, x in _by_size(batch):
                 packed = [v.tobytes() for v in x.astype(float_type)]
-                length = np.linalg.norm(x, axis=1, keepdims=True)
-                if lift is None or queries:
-                    unit = x / length
-                    extra = np.zeros((len(x), int(lift is not None)))
-                else:
-                    unit, extra = x / lift, np.sqrt(np.maximum(0, 1 - (length / lift) ** 2))
-                unit = np.concatenate([unit, extra], axis=1)
-                width = 1 << (unit.shape[1] - 1).bit_length()
-                unit = np.pad(unit, ((0, 0), (0, width - unit.shape[1])))
-                keys, firsts = batch.column(0).to_numpy()[rows], batch.column(1).to_numpy()[rows]
+                unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+                width = 1 << (size - 1).bit_length()
+                unit = np.pad(unit, ((0, 0), (0, width - size)))
                 for table in range(tables):
                     near = nearest_axes(unit, table, axes)
                     for axis in range(near.shape[1]):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(rows), size * tables + table, "i4")),
-                             pa.array(near[:, axis].astype("i4")), pa.array(keys), pa.array(firsts),
-                             pa.array(packed, pa.binary())],
-                            names=["hash_table", "bucket", "vector_key", "first_id", "vector"])
+                        yield _filed(batch, rows, size * tables + table, near[:, axis], packed)
 
     return known.select("vector_key", F.col("members")[0], "vector").mapInArrow(run, _HASHED)
+
+
+def _together(known: DataFrame) -> DataFrame:
+    """One row for each vector, in one bucket for all with as many components."""
+    float_type = _float_type(known)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, rows, x in _by_size(batch):
+                yield _filed(batch, rows, -size, np.zeros(len(rows)), [v.tobytes() for v in x.astype(float_type)])
+
+    return known.select("vector_key", F.col("members")[0], "vector").mapInArrow(run, _HASHED)
+
+
+def _by_size(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The vectors of a batch by their number of components: (it, their rows, they)."""
+    lists = batch.column(2)
+    sizes = np.diff(lists.offsets.to_numpy())
+    for size in np.unique(sizes).tolist():
+        rows = np.nonzero(sizes == size)[0]
+        yield size, rows, np.array([lists[int(row)].as_py() for row in rows], "f8").reshape(len(rows), size)
+
+
+def _filed(batch: pa.RecordBatch, rows: np.ndarray, table: int, buckets: np.ndarray,
+           packed: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(rows), table, "i4")), pa.array(buckets.astype("i4")),
+         pa.array(batch.column(0).to_numpy()[rows]), pa.array(batch.column(1).to_numpy()[rows]),
+         pa.array(packed, pa.binary())],
+        names=["hash_table", "bucket", "vector_key", "first_id", "vector"])

@@ -85,7 +85,9 @@ def test_near_pairs_are_verified(spark, odd_docs):
     assert pairs[(6, 5)] == 0 and all(edits <= 2 for edits in pairs.values())
 
 
-def test_neighbours_reach_the_recall_and_the_exact_scores(spark):
+@pytest.mark.parametrize("few_rows", [0, nearest.FEW_ROWS])
+def test_neighbours_reach_the_recall_and_the_exact_scores(spark, monkeypatch, few_rows):
+    monkeypatch.setattr(nearest, "FEW_ROWS", few_rows)
     # Made-up vectors of different lengths, with copies and unusable rows.
     rng = np.random.default_rng(8)
     vectors = {i: v.tolist() for i, v in enumerate(rng.normal(size=(600, 32)) * rng.uniform(0.5, 2, (600, 1)))}
@@ -106,6 +108,19 @@ def test_neighbours_reach_the_recall_and_the_exact_scores(spark):
     assert not {r["query_id"] for r in rows} & set(odd)
 
 
+@pytest.mark.parametrize("long_rows", [1, 60])
+def test_long_vectors_hide_no_neighbours(spark, long_rows):
+    # Made-up vectors of length 1, but the last ones are 10 times as long.
+    matrix = np.random.default_rng(9).normal(size=(1500, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[-long_rows:] *= 10
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id bigint, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in nearest.nearest(table, F.col("vec_id") % 20 == 0).collect()}
+    expected = {(q, int(i)) for q in range(0, 1500, 20)
+                for i in [i for i in np.argsort(-(matrix @ matrix[q])) if i != q][:20]}
+    assert len(found & expected) / len(expected) >= 0.95
+
+
 @pytest.mark.parametrize("copies", [0, 900])
 def test_shards_are_even_and_slots_have_no_gaps(spark, copies):
     # Made-up texts of 0 to 400 letters; with copies, one text makes up most rows.
