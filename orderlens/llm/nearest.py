@@ -57,7 +57,8 @@ def nearest_axes(unit: np.ndarray, table: int, axes: int) -> np.ndarray:
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id",
             vector: str = "embedding", tables: int = 20, probes: int = 7) -> DataFrame:
     """The ``k`` rows with the largest inner product found for each query row:
-    (query_id, rank, vec_id, score), ties to the smaller id.
+    (query_id, rank, vec_id, score), ties to the smaller id.  A query gets fewer
+    only if the table holds fewer.
 
     Rows whose id or vector is null, and vectors that are empty, all zero or
     hold a null or non-finite component, take no part.  A query is not its own
@@ -92,6 +93,26 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "ve
     banded = banded.join(few, ["size", "band"]).select(*known.columns, "few")
     index = _hashed(banded.where(~F.col("few")), tables, 1).unionByName(_together(banded.where("few")))
     asking = _hashed(asked, tables, probes).unionByName(_together(asked))
+    closest = materialized(_closest(known, index, asking, k), "neighbours")
+    # A query also finds itself, so its buckets held too few if k + 1 were there to find.
+    rows_of_size = F.broadcast(known.groupBy(F.size("vector").alias("size")).agg(F.sum(F.size("members")).alias("rows")))
+    short = (closest.groupBy("asked_key").agg(F.sum(F.size("members")).alias("found"))
+             .join(asked.select(F.col("vector_key").alias("asked_key"), F.size("vector").alias("size")), "asked_key")
+             .join(rows_of_size, "size").where(F.col("found") < F.least(F.lit(k + 1), "rows")).select("asked_key"))
+    if not short.isEmpty():
+        again = asked.join(short.withColumnRenamed("asked_key", "vector_key"), "vector_key", "left_semi")
+        closest = closest.join(short, "asked_key", "left_anti").unionByName(
+            _closest(known, _together(known), _together(again), k))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return (queries.join(closest, queries["vector_key"] == closest["asked_key"])
+            .select("query_id", F.explode("members").alias("vec_id"), "score")
+            .where(F.col("vec_id") != F.col("query_id"))
+            .withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _closest(known: DataFrame, index: DataFrame, asking: DataFrame, k: int) -> DataFrame:
+    """The ``k`` + 1 nearest vectors among those that share a bucket with each asking one."""
     # One row for each axis of each table: a size that the parameters bound.
     blocks = (index.groupBy("hash_table", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("index_blocks"))
               .join(asking.groupBy("hash_table", "bucket").agg(
@@ -128,13 +149,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "ve
               .groupBy("asked_key", "vector_key").agg(F.max("score").alias("score"))
               .join(known.select("vector_key", "members"), "vector_key"))
     by_nearness = Window.partitionBy("asked_key").orderBy(F.desc("score"), F.col("members")[0])
-    closest = scored.withColumn("place", F.row_number().over(by_nearness)).where(F.col("place") <= k + 1)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (queries.join(closest, queries["vector_key"] == closest["asked_key"])
-            .select("query_id", F.explode("members").alias("vec_id"), "score")
-            .where(F.col("vec_id") != F.col("query_id"))
-            .withColumn("rank", rank).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return scored.withColumn("place", F.row_number().over(by_nearness)).where(F.col("place") <= k + 1)
 
 
 def _float_type(known: DataFrame) -> str:

@@ -121,6 +121,18 @@ def test_long_vectors_hide_no_neighbours(spark, long_rows):
     assert len(found & expected) / len(expected) >= 0.95
 
 
+def test_queries_far_from_all_others_get_full_lists(spark):
+    # Made-up vectors: 500 around one direction, and 5 queries around the opposite one.
+    rng = np.random.default_rng(10)
+    centre = np.where(np.arange(505) < 5, -1.0, 1.0)[:, None] * rng.normal(size=64)
+    matrix = centre + 0.01 * rng.normal(size=(505, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id bigint, embedding array<double>")
+    rows = nearest.nearest(table, F.col("vec_id") < 5).collect()
+    for query in range(5):
+        expected = [int(i) for i in np.argsort(-(matrix @ matrix[query])) if i != query][:20]
+        assert [r["vec_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["query_id"] == query] == expected
+
+
 @pytest.mark.parametrize("copies", [0, 900])
 def test_shards_are_even_and_slots_have_no_gaps(spark, copies):
     # Made-up texts of 0 to 400 letters; with copies, one text makes up most rows.
