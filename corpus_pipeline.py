@@ -22,9 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of similar ones: that with the smallest doc_id."""
-    found = jaccard_join.similar_documents(docs)
-    kept = F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))
-    return found.where(kept).select(*docs.columns)
+    return jaccard_join.one_of_each(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -157,6 +157,28 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     kept.  Existing columns of the two names are replaced.
     """
     docs = without(docs, "n_shingles", "component_id")
+    found = _grouped(docs, text, doc_id).drop("first_text")
+    return (docs.withColumn("text_key", F.xxhash64(text)).join(found, "text_key", "left").drop("text_key")
+            .withColumn("component_id", F.coalesce("component_id", F.col(doc_id).cast("long"))))
+
+
+def one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """One row of ``docs`` for each component of similar documents: one with the
+    smallest doc_id, or any if all are null.  Rows without words are all kept.
+    """
+    kept = _grouped(docs, text, doc_id).where("n_shingles = 0 or text_key = first_text").select("text_key")
+    # Equal texts become one row before they are sent anywhere.
+    wordless = ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\t-\r\x20]")
+    return (docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(text).alias("text_key"),
+                        F.struct(F.col(doc_id).isNull(), F.col(doc_id).cast("long")).alias("order"),
+                        F.when(wordless, F.monotonically_increasing_id()).alias("alone"))
+            .groupBy("text_key", "alone").agg(F.min_by("row", "order").alias("row"))
+            .join(kept, "text_key", "left_semi").select("row.*"))
+
+
+def _grouped(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """(text_key, n_shingles, component_id, first_text) of every text; first_text is the
+    key of a text that has the component's smallest doc_id."""
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     sets = materialized(rows.mapInArrow(_measure, "doc_id bigint, text_key bigint, set_key bigint, n_shingles bigint"),
@@ -165,13 +187,13 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
 
     filled = sets.where(F.col("n_shingles") > 0)
     named = filled.join(links, filled["set_key"] == links["node"], "left").select(
-        "doc_id", "set_key", F.coalesce("component", "set_key").alias("component"))
-    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    keys = (named.select("set_key", "component").distinct().join(names, "component").select("set_key", "component_id"))
-    found = (sets.select("text_key", "set_key", "n_shingles").distinct().join(keys, "set_key", "left")
-             .select("text_key", "n_shingles", "component_id"))
-    return (docs.withColumn("text_key", F.xxhash64(text)).join(found, "text_key", "left").drop("text_key")
-            .withColumn("component_id", F.coalesce("component_id", F.col(doc_id).cast("long"))))
+        "doc_id", "text_key", "set_key", F.coalesce("component", "set_key").alias("component"))
+    names = named.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"))
+    keys = (named.select("set_key", "component").distinct().join(names, "component")
+            .select("set_key", F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("first_text")))
+    return (sets.select("text_key", "set_key", "n_shingles").distinct().join(keys, "set_key", "left")
+            .select("text_key", "n_shingles", "component_id", "first_text"))
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

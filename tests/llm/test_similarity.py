@@ -46,6 +46,18 @@ def test_jaccard_components_match_brute_force(spark):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_left(spark):
+    # Made-up texts; some rows are there twice, some have no id, some no words.
+    words = [f"w{i}" for i in range(40)]
+    text, near, other, single = " ".join(words), " ".join([*words, "x"]), " ".join(words[::-1]), "one two three"
+    rows = [(4, text), (4, text), (4, near), (7, near), (None, near), (None, other), (None, other), (9, single),
+            (1, ""), (1, ""), (None, None), (None, " \n")]
+    left = jaccard_join.one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in left if r["text"] not in (text, near)))) == sorted(
+        map(str, [(None, other), (9, single), *rows[-4:]]))
+    assert [r["doc_id"] for r in left if r["text"] in (text, near)] == [4]
+
+
 def test_a_large_block_is_verified_in_parts(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", 500)
     rng = random.Random(4)
