@@ -40,7 +40,9 @@ MORE_PATTERNS = {
 }
 # A cheap test that a text must pass before a pattern is tried.
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
-MORE_HINTS = {"email": "at", "phone": "-"}
+MORE_HINTS = {"email": "at"}
+# The same for patterns without a character that is always there.
+DIGIT_HINTS = {"card": r"[0-9]{2}|[0-9][\x20-][0-9]", "phone": "[.-][0-9]{4}"}
 
 MAIL_ENDINGS = "com org net edu gov io de fr es it uk eu info biz co".split()
 CALLING_CODES = "1 7 20 27 30 31 32 33 34 39 41 43 44 45 46 47 48 49 52 55 61 81 82 86 90 91".split()
@@ -86,12 +88,12 @@ def propose(docs: DataFrame, text: str = "text") -> DataFrame:
     docs = without(docs, "proposed")
     body = F.coalesce(F.col(text), F.lit(""))
     sources = [(k, True, BASE_PATTERNS[k], HINTS.get(k)) for k in KINDS]
-    sources += [(k, False, MORE_PATTERNS[k], MORE_HINTS[k]) for k in MORE_PATTERNS]
+    sources += [(k, False, MORE_PATTERNS[k], MORE_HINTS.get(k)) for k in MORE_PATTERNS]
     found, columns = docs, []
     for i, (kind, base, pattern, hint) in enumerate(sources):
         names = match, gap, span, column = [f"_{part}_{i}" for part in ("match", "gap", "span", "proposed")]
         columns.append((column, names))
-        likely = F.contains(body, F.lit(hint)) if hint else body.rlike("[0-9]{2}|[0-9][ -][0-9]")
+        likely = F.contains(body, F.lit(hint)) if hint else body.rlike(DIGIT_HINTS[kind])
         if kind != "email":
             likely = likely & body.rlike("[0-9]")
         none = F.array().cast("array<string>")

@@ -66,6 +66,14 @@ def test_base_spans_match_the_plain_patterns(spark, private_texts):
         assert {tuple(s) for s in row["spans"]} >= set(expected)
 
 
+def test_national_numbers_are_proposed_in_every_spelling(spark):
+    # Invented numbers; no text but the second holds a hyphen.
+    texts = ["call 202.555.0143 now", "call 202-555-0143 now", "call (202) 555.0143 now", "call 202 555.0143 now"]
+    rows = personal_data.propose(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["proposed"] if s["kind"] == "phone"] for r in rows} == {
+        t: [t[5:-4]] for t in texts}
+
+
 def test_masked_texts_keep_everything_else(spark):
     docs = spark.createDataFrame([("é a@b.co, then 1.2.3.4!",), ("nothing here",), (None,)], "text string")
     proposed = personal_data.propose(docs)
