@@ -23,9 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.frames import text_slices, with_column, without
+from orderlens.session import materialized
 
 PLACES = 256
 SYMBOLS_PER_BAND = 8
+# Texts of a band that are compared in one block.
+BLOCK_TEXTS = 512
 # The shared random bits repeat after this many steps.
 BIT_STEPS = 1 << 12
 # Characters whose walks a task takes together.
@@ -137,25 +140,41 @@ def agreement(one: str | None, other: str | None) -> float | None:
 
 def near_pairs(prints: DataFrame, max_edits: int, text: str = "text", doc_id: str = "doc_id",
                fingerprint: str = "fingerprint") -> DataFrame:
-    """(doc_id, near_id, edits): documents within ``max_edits`` edits of the first
-    document that shares a band of their fingerprint.
+    """(doc_id, near_id, edits): pairs of documents within ``max_edits`` edits whose
+    fingerprints share a band, the smaller id as near_id.
 
-    A band is 8 neighbouring places.  Each document is compared with the smallest
-    id of each of its bands only, so a band that many share makes no more rows
-    than it has documents.  Rows with a null id take no part.
+    A band is 8 neighbouring places.  Of documents with equal texts the one with
+    the smallest id is compared with others; the rest are only paired with it, at
+    0 edits.  Rows with a null id take no part.
     """
-    level = F.conv(F.substring(fingerprint, 1, 2), 16, 10).cast("int")
-    bands = F.transform(F.sequence(F.lit(0), F.lit(2 * PLACES // SYMBOLS_PER_BAND - 1)), lambda i: F.struct(
-        (level + F.floor(i * SYMBOLS_PER_BAND / PLACES)).alias("level"),
-        (i % (PLACES // SYMBOLS_PER_BAND)).alias("band"),
-        F.substring(F.col(fingerprint), i * SYMBOLS_PER_BAND + 3, F.lit(SYMBOLS_PER_BAND)).alias("symbols")))
-    rows = prints.where(F.col(doc_id).isNotNull())
-    filed = (rows.select(F.col(doc_id).alias("doc_id"), F.explode(bands).alias("band"))
-             .where(F.col("band.symbols") != "0" * SYMBOLS_PER_BAND))
-    first = filed.groupBy("band").agg(F.min("doc_id").alias("near_id"))
-    pairs = filed.join(first, "band").where(F.col("doc_id") != F.col("near_id")).select("doc_id", "near_id").distinct()
-    texts = rows.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text")).dropDuplicates(["id"])
-    return (pairs.join(texts.select(F.col("id").alias("doc_id"), F.col("text").alias("own")), "doc_id")
-            .join(texts.select(F.col("id").alias("near_id"), F.col("text").alias("near")), "near_id")
-            .select("doc_id", "near_id", F.levenshtein("own", "near", max_edits).alias("edits"))
-            .where(F.col("edits") >= 0))
+    rows = prints.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"), F.col(fingerprint).alias("fingerprint"))
+    texts = rows.groupBy("text").agg(F.min("doc_id").alias("id"), F.first("fingerprint").alias("fingerprint"))
+    level = F.conv(F.substring("fingerprint", 1, 2), 16, 10).cast("int")
+    symbols = [F.substring("fingerprint", start + 3, SYMBOLS_PER_BAND) for start in range(0, 2 * PLACES, SYMBOLS_PER_BAND)]
+    bands = F.array_compact(F.array(*(
+        F.when(s != "0" * SYMBOLS_PER_BAND, F.xxhash64(level + i * SYMBOLS_PER_BAND // PLACES,
+                                                       F.lit(i % (PLACES // SYMBOLS_PER_BAND)), s))
+        for i, s in enumerate(symbols))))
+    texts = materialized(texts.select(F.monotonically_increasing_id().alias("key"), "id", "text", bands.alias("bands")),
+                         "texts")
+    filed = texts.select("key", F.explode("bands").alias("band"))
+    blocks = (filed.groupBy("band").agg(F.count("*").alias("held")).where("held > 1")
+              .select("band", F.ceil(F.col("held") / BLOCK_TEXTS).alias("blocks")))
+    # Each pair of a band's blocks is compared by itself.
+    placed = (filed.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("key"), "blocks")).join(texts, "key"))
+    zero = F.lit(0).cast("long")
+    one = placed.select("band", F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"),
+                        F.struct("key", "id", "text", "bands").alias("one"))
+    other = placed.select("band", F.explode(F.sequence(zero, "block")).alias("low"), F.col("block").alias("high"),
+                          F.struct("key", "id", "text", "bands").alias("other"))
+    # Two texts are compared in the first band that they share.
+    near = (one.join(other, ["band", "low", "high"])
+            .where((F.col("low") < F.col("high")) | (F.col("one.key") < F.col("other.key")))
+            .where((F.col("one.id") != F.col("other.id"))
+                   & (F.array_intersect("one.bands", "other.bands")[0] == F.col("band")))
+            .select(F.greatest("one.id", "other.id").alias("doc_id"), F.least("one.id", "other.id").alias("near_id"),
+                    F.levenshtein("one.text", "other.text", max_edits).alias("edits")).where("edits >= 0"))
+    copies = (rows.join(texts.select("text", F.col("id").alias("near_id")), "text").where("doc_id != near_id")
+              .select("doc_id", "near_id", F.lit(0).alias("edits")))
+    return near.unionByName(copies).groupBy("doc_id", "near_id").agg(F.min("edits").alias("edits"))

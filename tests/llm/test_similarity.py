@@ -97,6 +97,25 @@ def test_near_pairs_are_verified(spark, odd_docs):
     assert pairs[(6, 5)] == 0 and all(edits <= 2 for edits in pairs.values())
 
 
+def test_near_pairs_of_a_family_are_all_found(spark, monkeypatch):
+    # Made-up texts from one template: two and two are one edit apart, all others farther.
+    monkeypatch.setattr(edit_prints, "BLOCK_TEXTS", 7)
+    rng = random.Random(6)
+    template = [rng.choice("abcdefgh ") for _ in range(900)]
+    texts = ["".join(template)]
+    for _ in range(15):
+        letters = list(template)
+        for place in rng.sample(range(900), 8):
+            letters[place] = rng.choice("uvwxyz")
+        texts += ["".join(letters), "".join([*letters[:450], "!", *letters[450:]])]
+    docs = edit_prints.fingerprint(spark.createDataFrame(list(enumerate([*texts, texts[1]])), "doc_id bigint, text string"))
+    numbered = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    expected = (numbered.alias("a").join(numbered.alias("b"), F.col("a.id") > F.col("b.id"))
+                .select("a.id", "b.id", F.levenshtein("a.text", "b.text").alias("edits")).where("edits <= 2").collect())
+    assert len(expected) == 15
+    assert sorted(map(tuple, edit_prints.near_pairs(docs, 2).collect())) == sorted([*map(tuple, expected), (31, 1, 0)])
+
+
 @pytest.mark.parametrize("few_rows", [0, nearest.FEW_ROWS])
 def test_neighbours_reach_the_recall_and_the_exact_scores(spark, monkeypatch, few_rows):
     monkeypatch.setattr(nearest, "FEW_ROWS", few_rows)
