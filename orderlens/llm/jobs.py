@@ -86,7 +86,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed(docs: DataFrame) -> DataFrame:
     """Pieces of training sequences that hold the documents."""
     tokenise = packing.tokeniser(tokenizer_file("word_bpe_49k.json"), end_id=2)
-    return packing.pack(docs, "doc_id", tokenise, max_tokens=CONTEXT_TOKENS).select(
+    # Only tokens are limited: a sequence may hold as many short documents as fit.
+    return packing.pack(docs, "doc_id", tokenise, max_tokens=CONTEXT_TOKENS, max_segments=CONTEXT_TOKENS).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -133,13 +133,14 @@ class Packer:
             start += length
 
     def pack(self, leave: int) -> None:
-        """Fill sequences until at most ``leave`` pieces wait."""
+        """Fill sequences until at most ``leave`` pieces wait.  Unless none may be left,
+        pieces that are too short to fill one together wait for more."""
         if len(self.waiting) <= leave:
             return
         pieces = self.waiting
         sizes = np.array([(length, 1, self.loss(e, s, length)) for e, s, length in pieces], "f8")
         free = np.ones(len(pieces), bool)
-        while free.sum() > leave:
+        while free.sum() > leave and (not leave or sizes[free, 0].sum() >= self.limits[0]):
             room, offset = self.limits.copy(), 0
             while True:
                 fits = free & (sizes <= room).all(axis=1)

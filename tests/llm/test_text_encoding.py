@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm import byte_bpe, packing, token_counts
+from orderlens.llm import byte_bpe, jobs, packing, token_counts
 
 
 def test_counts_match_the_library_and_later_runs_encode_nothing(spark, odd_docs, tokenizers_dir, scratch):
@@ -56,6 +56,17 @@ def test_packed_pieces_hold_every_token_once(odd_docs, odd_texts, tokenizers_dir
         assert [offset for offset, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
 
 
+def test_short_documents_fill_whole_sequences(spark, tokenizers_dir, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizers_dir)
+    # Made-up documents of two or three tokens, end mark included.
+    docs = spark.createDataFrame([(i, "the" if i % 2 else "the end") for i in range(9000)], "doc_id bigint, text string")
+    pieces = jobs.packed(docs.coalesce(1)).collect()
+    filled = collections.Counter()
+    for piece in pieces:
+        filled[piece["sequence_id"]] += piece["length"]
+    assert sum(filled.values()) == 9000 * 5 // 2 and sorted(filled.values())[1:] == [4096] * (len(filled) - 1)
+
+
 def test_packing_respects_loss_limits_of_instruction_data():
     # Made-up examples: 300 tokens each, of which the first 200 are a prompt.
     packer = packing.Packer((1000, 10, 250), 0)
