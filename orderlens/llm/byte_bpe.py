@@ -39,7 +39,11 @@ _CHUNK = "text_key binary, chunk int, start bigint, body string, head array<bigi
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a ``.tiktoken`` file."""
     with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        return parse_ranks(file.read())
+
+
+def parse_ranks(content: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
 def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:

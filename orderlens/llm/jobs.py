@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (byte_bpe, html_text, jaccard_join, nearest, packing, personal_data, sharding,
-                           token_counts, toxicity)
+from orderlens.llm import (byte_bpe, html_text, jaccard_join, line_quality, nearest, packing, personal_data, sharding,
+                           token_alignment, token_counts, toxicity)
 from orderlens.session import materialized, scratch_path
 from orderlens.sources.catalog import read_table
 
@@ -105,3 +105,21 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    field = line_quality.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return line_quality.score(docs, field).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' ids are linked in every document, and how common the links are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # The rank file holds the vocabulary of byte_bpe_50k.json.
+    return token_alignment.align(docs, "doc_id", tokenizer_file("byte_bpe_50k.tiktoken"),
+                                 tokenizer_file("piece_bpe_32k.model"))
