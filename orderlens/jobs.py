@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, itemsets, rfm, sketches
-from orderlens.plans import analysis, dashboard, migration, models, refresh, reports
+from orderlens.plans import analysis, dashboard, fulfilment, migration, models, places, refresh, reports
 from orderlens.session import materialized, scratch_path, shared_dir
 from orderlens.sources import store
 from orderlens.sources.catalog import read_table
 from orderlens.sources.feed import raw_feed
+from orderlens.streaming.status_stream import latest_status_batch
 
 
 class Workload:
@@ -146,8 +147,8 @@ def category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalous_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose largest order is at least three times their mean, top 100 by spike."""
-    w = Workload(spark, data_dir)
-    return reports.anomalous_customers(w.transactions, w.customers)
+    orders = materialized(rfm.order_rollup(Workload(spark, data_dir).transactions), "orders")
+    return reports.anomalous_customers(orders, rfm.customer_rfm(orders))
 
 
 def cancellation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,8 +214,7 @@ def top_cancellation_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40 largest order spikes, with blank labels for missing segment or state."""
-    w = Workload(spark, data_dir)
-    return dashboard.top_anomalies(reports.anomalous_customers(w.transactions, w.customers))
+    return dashboard.top_anomalies(anomalous_customers(spark, data_dir))
 
 
 def category_product_slice(spark: SparkSession, data_dir: str, category: str = "") -> DataFrame:
@@ -245,6 +245,11 @@ def segment_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
         reports.customer_segments(Workload(spark, data_dir).customers))
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and distinct counts for every combination of month, category and state."""
+    return dashboard.dashboard_cube(Workload(spark, data_dir).transactions)
+
+
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-page cards: flagged customers, cancellations, rate and states with cancellations."""
     w = Workload(spark, data_dir).parse_once()
@@ -363,6 +368,36 @@ def update_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.update_arrival_lag(Workload(spark, data_dir).table("status_updates"))
 
 
+def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to delivery per carrier and destination zone."""
+    w = Workload(spark, data_dir)
+    return fulfilment.delivery_performance(w.transactions, w.table("status_updates"), w.table("pin_directory"))
+
+
+def realised_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each month's booked revenue, by the courier updates that followed."""
+    w = Workload(spark, data_dir)
+    return fulfilment.realised_revenue(cleaning.kept_lines(w.raw, extra_columns=["exported_at"]),
+                                       latest_status_batch(w.table("status_updates")))
+
+
+def status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines in each courier status at every day's end."""
+    return fulfilment.status_backlog(Workload(spark, data_dir).table("status_updates"))
+
+
+def repaired_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and cancellations per real state, misspelt names repaired."""
+    w = Workload(spark, data_dir)
+    return places.repaired_state_report(w.raw, w.table("pin_directory"))
+
+
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales in the 30 days before and after every change of a list price."""
+    w = Workload(spark, data_dir)
+    return analysis.price_change_effect(w.transactions, w.table("sku_listings"))
+
+
 # --- approximate and mined summaries ----------------------------------------
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,6 +415,13 @@ def frequent_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_skus(Workload(spark, data_dir).transactions)
 
 
+def customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers that any two months or categories share, from stored summaries."""
+    warehouse = warehouse_path(spark, data_dir)
+    store.write_layout(sketches.customer_summaries(Workload(spark, data_dir).transactions), warehouse, "customer_summaries")
+    return sketches.customer_overlap(store.read_stored(spark, warehouse, "customer_summaries"))
+
+
 def category_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.001) -> DataFrame:
     """Category sets bought together in at least min_support of the orders (Apriori)."""
     return itemsets.frequent_itemsets(Workload(spark, data_dir).transactions, "category", min_support)
@@ -412,7 +454,17 @@ def partitioned_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     of the stored transactions."""
     warehouse = warehouse_path(spark, data_dir)
     refresh.order_feed_refresh(spark, Workload(spark, data_dir).raw, warehouse).collect()
-    return store.rows_per_partition(spark, f"{warehouse}/transactions", "year_month")
+    return store.rows_per_partition(store.read_stored(spark, warehouse, "transactions"), "year_month")
+
+
+def order_lookup(spark: SparkSession, data_dir: str, order_id: str | None = None) -> DataFrame:
+    """All stored lines of one order, by default of the one with most lines."""
+    warehouse = warehouse_path(spark, data_dir)
+    w = Workload(spark, data_dir)
+    for table, df in (("transactions", w.transactions), ("cancelled_orders", w.cancelled)):
+        store.write_layout(df, warehouse, table)
+    return refresh.order_lines({table: store.read_stored(spark, warehouse, table)
+                                for table in ("transactions", "cancelled_orders")}, order_id)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,6 +489,11 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.churn_propensity(Workload(spark, data_dir).transactions)
 
 
+def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's expected spend in the next 90 days, with a backtest."""
+    return models.customer_spend_forecast(Workload(spark, data_dir).transactions)
+
+
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's revenue per category from a trailing linear trend."""
     return models.category_revenue_forecast(Workload(spark, data_dir).transactions)

@@ -35,6 +35,14 @@ def identified_lines(transactions: DataFrame) -> DataFrame:
     return transactions.filter(F.col("ship_postal_code").isNotNull())
 
 
+def order_rollup(transactions: DataFrame) -> DataFrame:
+    """Transactions with the lines of one (customer, order, place) added up: what customer
+    metrics and order statistics need, in far fewer and narrower rows."""
+    return transactions.groupBy("customer_id", "order_id", "ship_postal_code", "ship_country", "ship_state", "ship_city").agg(
+        F.min("row_order").alias("row_order"), F.max("date").alias("date"),
+        F.sum("total_amount").cast("decimal(28,4)").alias("total_amount"))
+
+
 def customer_metrics(lines: DataFrame) -> DataFrame:
     """Per customer: last order date, distinct orders and total spend, plus the
     first non-null country, state and city in feed order (smallest row_order).
@@ -135,7 +143,11 @@ def customer_rfm(transactions: DataFrame, bins: int = 5) -> DataFrame:
 
 
 def customer_rfm_with_cutoff(transactions: DataFrame, bins: int = 5) -> tuple[DataFrame, DataFrame]:
-    metrics = materialized(customer_metrics(identified_lines(transactions)), "rfm-metrics")
+    return score_metrics(materialized(customer_metrics(identified_lines(transactions)), "rfm-metrics"), bins)
+
+
+def score_metrics(metrics: DataFrame, bins: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Score stored ``customer_metrics`` as of the day after the latest order."""
     snapshot = F.date_add(metrics.select(F.max("last_date")).scalar(), 1)
     metrics = metrics.withColumn("recency_days", F.datediff(snapshot, F.col("last_date")).cast("int"))
     return score_customers(metrics, bins, stored=True)

@@ -51,6 +51,33 @@ def frequent_skus(transactions: DataFrame, support: float = 0.002) -> DataFrame:
             .orderBy(F.desc("approx_units"), "sku"))
 
 
+def customer_summaries(transactions: DataFrame, log_entries: int = 16) -> DataFrame:
+    """A theta sketch of the customers of every month and of every category.
+
+    A sketch keeps the smallest hashes of its customers, 2 ** ``log_entries`` at most, so
+    summaries can be stored, and later united and intersected.  The relative standard
+    error is about 2 ** (-``log_entries`` / 2): 0.4 % as set.
+    """
+    groups = F.explode(F.array(F.struct(F.lit("month").alias("kind"), F.col("year_month").alias("value")),
+                               F.struct(F.lit("category").alias("kind"), F.col("category").alias("value"))))
+    lines = transactions.where(F.col("ship_postal_code").isNotNull())
+    return (lines.select(groups.alias("group"), "customer_id").groupBy("group.kind", "group.value")
+            .agg(F.theta_sketch_agg("customer_id", log_entries).alias("customers")))
+
+
+def customer_overlap(summaries: DataFrame) -> DataFrame:
+    """Customers that any two months or categories share, estimated from their summaries.
+
+    The result has a row for each pair of groups, of which there are a few dozen.
+    """
+    a, b = (summaries.select(*[F.col(name).alias(f"{name}_{side}") for name in summaries.columns]) for side in "ab")
+    pairs = a.join(b, F.struct("kind_a", "value_a") < F.struct("kind_b", "value_b"))
+    return pairs.select(
+        "kind_a", "value_a", "kind_b", "value_b",
+        F.theta_sketch_estimate(F.theta_intersection("customers_a", "customers_b")).alias("approx_shared"),
+        F.theta_sketch_estimate(F.theta_union("customers_a", "customers_b", F.lit(16))).alias("approx_either"))
+
+
 # Reference SQL tail (DuckDB), appended to the cleaning views: exact totals
 # meet any error bound the approximate version is allowed.
 FREQUENT_SKUS_SQL_TAIL = """

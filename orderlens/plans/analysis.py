@@ -11,7 +11,7 @@ pairs, which bounds a busy customer by the calendar, not by its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import day_number
@@ -188,6 +188,32 @@ def unlisted_sku_lines(transactions: DataFrame, listings: DataFrame) -> DataFram
             .select("row_order", "order_id", "sku", "amount"))
 
 
+def price_change_effect(transactions: DataFrame, listings: DataFrame, days: int = 30) -> DataFrame:
+    """Each change of a list price with the product's sales in the ``days`` before and after.
+
+    Sales are added up by product and day first, so a product that sells every minute
+    joins its price changes with one row a day.  The day of the change counts for neither side.
+    """
+    history = Window.partitionBy("sku").orderBy("listed_at")
+    distinct = listings.select("sku", "listed_at", "list_price").distinct()
+    changes = (distinct.withColumn("old_price", F.lag("list_price").over(history))
+               .where(F.col("old_price") != F.col("list_price")))
+    daily = (transactions.groupBy(F.col("sku").alias("_sku"), "date")
+             .agg(F.sum("qty").alias("units"), F.sum("total_amount").alias("revenue")))
+    day = F.to_date("listed_at")
+    near = F.abs(F.datediff("date", day)).between(1, days)
+    joined = changes.join(daily, (F.col("sku") == F.col("_sku")) & near, "left")
+    sides = {"before": F.col("date") < day, "after": F.col("date") > day}
+
+    def total(column: str, side: str) -> Column:
+        return F.coalesce(F.sum(F.when(sides[side], F.col(column))), F.lit(0))
+
+    return (joined.groupBy("sku", "listed_at", "old_price", F.col("list_price").alias("new_price"))
+            .agg(*[total("units", side).cast("long").alias(f"units_{side}") for side in sides],
+                 *[money(total("revenue", side)).alias(f"revenue_{side}") for side in sides])
+            .orderBy("sku", "listed_at"))
+
+
 def current_listings(listings: DataFrame) -> DataFrame:
     """The latest listing of every sku, plus how many listings it has had."""
     latest = F.max_by(F.struct("style", "category", "size", "item_code", "list_price",
@@ -458,3 +484,15 @@ SIZE_MIX_SQL = FEED_CTES_SQL.replace(
 SELECT category, size, sum(qty) AS units_sold, count(DISTINCT order_id) AS orders,
        {sql_money("sum(total_amount)")} AS revenue
 FROM transactions GROUP BY category, size ORDER BY category, size NULLS LAST"""
+
+PRICE_CHANGE_EFFECT_SQL = FEED_CTES_SQL + f"""
+, changes AS (
+  SELECT sku, listed_at, list_price AS new_price, lag(list_price) OVER (PARTITION BY sku ORDER BY listed_at) AS old_price
+  FROM (SELECT DISTINCT sku, listed_at, list_price FROM sku_listings))
+SELECT c.sku, listed_at, old_price, new_price,
+       CAST(coalesce(sum(qty) FILTER (date < listed_at::DATE), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(sum(qty) FILTER (date > listed_at::DATE), 0) AS BIGINT) AS units_after,
+       coalesce({sql_money("sum(total_amount) FILTER (date < listed_at::DATE)")}, 0) AS revenue_before,
+       coalesce({sql_money("sum(total_amount) FILTER (date > listed_at::DATE)")}, 0) AS revenue_after
+FROM changes c LEFT JOIN transactions t ON t.sku = c.sku AND abs(datediff('day', listed_at::DATE, date)) BETWEEN 1 AND 30
+WHERE old_price <> new_price GROUP BY ALL"""

@@ -7,11 +7,14 @@ exactly as the chart shows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_label
-from orderlens.functions.numeric import safe_divide
+from orderlens.functions.numeric import money, ratio_rounded, safe_divide
+from orderlens.functions.sqltext import sql_money, sql_ratio_rounded
 from orderlens.functions.text import default_label
 from orderlens.operators.sampling import exact_sample
 from orderlens.plans import reports
@@ -27,6 +30,40 @@ def category_style_treemap(transactions: DataFrame, k: int = 60) -> DataFrame:
             .limit(k))
 
 
+CUBE = ["year_month", "category", "state"]
+
+
+def _groupings(combination: Column) -> Column:
+    """A combination of month, category and state with each of them kept or left open (null)."""
+    return F.array(*[F.struct(*[(combination[name] if chosen else F.lit(None).cast("string")).alias(name)
+                                for name, chosen in zip(CUBE, kept)]) for kept in product((True, False), repeat=len(CUBE))])
+
+
+def dashboard_cube(transactions: DataFrame) -> DataFrame:
+    """Totals for every combination of month, category and state, null meaning all of them.
+
+    Sums are rolled up from one row a combination.  For distinct counts, each order and
+    customer is first reduced to its combinations and then counted once in every grouping
+    that they fall into, so lines are shuffled twice, not once for each grouping.
+    """
+    lines = transactions.select("year_month", "category", F.col("ship_state").alias("state"), "order_id", "customer_id",
+                                "qty", "total_amount")
+    combination = F.struct(*CUBE).alias("combination")
+    sums = (lines.groupBy(combination)
+            .agg(F.count("*").alias("lines"), F.sum("qty").alias("units_sold"),
+                 F.sum("total_amount").cast("decimal(38,4)").alias("revenue"))
+            .select(F.explode(_groupings(F.col("combination"))).alias("group"), "lines", "units_sold", "revenue"))
+    counts = [(lines.groupBy(owner).agg(F.collect_set(F.struct(*CUBE)).alias("found"))
+               .select(F.explode(F.array_distinct(F.flatten(F.transform("found", _groupings)))).alias("group"))
+               .groupBy("group").agg(F.count("*").alias(name)))
+              for owner, name in (("order_id", "orders"), ("customer_id", "customers"))]
+    merged = (sums.unionByName(counts[0], allowMissingColumns=True).unionByName(counts[1], allowMissingColumns=True)
+              .groupBy("group").agg(*[F.sum(name).alias(name) for name in
+                                      ("lines", "units_sold", "orders", "customers", "revenue")]))
+    return merged.select(*[F.col("group")[name].alias(name) for name in CUBE], "lines", "units_sold", "orders", "customers",
+                         money("revenue").alias("revenue"), ratio_rounded("revenue", "orders").alias("avg_order_value"))
+
+
 def revenue_hierarchy(leaves: DataFrame, category: str = "") -> DataFrame:
     """Root, category and style nodes with parent links and summed values.
 
@@ -211,3 +248,9 @@ MONTHLY_ORDER_LABELS_SQL = f"""
 SELECT year_month, strftime(make_date(year, month, 1), '%b %Y') AS label, orders
 FROM ({reports.MONTHLY_REVENUE_SQL}) ORDER BY year_month"""
 
+DASHBOARD_CUBE_SQL = reports.FEED_CTES_SQL + f"""
+SELECT year_month, category, ship_state AS state, count(*) AS lines, CAST(sum(qty) AS BIGINT) AS units_sold,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+       {sql_money("sum(total_amount)")} AS revenue,
+       {sql_ratio_rounded("sum(total_amount)", "count(DISTINCT order_id)")} AS avg_order_value
+FROM transactions GROUP BY CUBE (year_month, category, ship_state)"""

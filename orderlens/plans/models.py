@@ -20,7 +20,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import money
@@ -138,6 +139,62 @@ def churn_propensity(transactions: DataFrame, horizon_days: int = 90) -> DataFra
                          F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
+SPEND_FEATURES = ["recency", "tenure", "orders", "spend", "recent_orders", "recent_spend"]
+
+
+def _spend_history(lines: DataFrame, as_of: Column, horizon_days: int) -> DataFrame:
+    """What is known of every customer at the end of a day, each value as a logarithm."""
+    past = lines.where(F.col("date") <= as_of)
+    recent = F.col("date") > F.date_sub(as_of, horizon_days)
+    known = past.groupBy("customer_id").agg(
+        F.datediff(as_of, F.max("date")).alias("recency"), F.datediff(as_of, F.min("date")).alias("tenure"),
+        F.countDistinct("order_id").alias("orders"), F.sum("total_amount").alias("spend"),
+        F.countDistinct(F.when(recent, F.col("order_id"))).alias("recent_orders"),
+        F.coalesce(F.sum(F.when(recent, F.col("total_amount"))), F.lit(0)).alias("recent_spend"))
+    return known.select("customer_id", *[F.log1p(F.col(name).cast("double")).alias(name) for name in SPEND_FEATURES])
+
+
+def customer_spend_forecast(transactions: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Every customer's expected spend in the ``horizon_days`` after the latest order date,
+    and the same forecast made that many days earlier, next to what was spent since.
+
+    One model gives the chance that a customer buys, another how much a buyer spends; the
+    forecast is their product.  Both learn from the earlier date and from four fifths of
+    the customers.  Without both buyers and others among them, the chance is their share.
+    """
+    lines = materialized(identified_lines(transactions).select("customer_id", "order_id", "date", "total_amount"), "lines")
+    latest = lines.agg(F.max("date")).scalar()
+    cutoff = F.date_sub(latest, horizon_days)
+    after = (lines.groupBy("customer_id").agg(
+        F.coalesce(F.sum(F.when(F.col("date") > cutoff, F.col("total_amount"))), F.lit(0)).cast("decimal(28,4)")
+        .alias("actual_spend")))
+    assemble = VectorAssembler(inputCols=SPEND_FEATURES, outputCol="features")
+    earlier = materialized(
+        assemble.transform(_spend_history(lines, cutoff, horizon_days)).join(after, "customer_id").select(
+            "customer_id", "features", "actual_spend", (F.col("actual_spend") > 0).cast("double").alias("buys"),
+            F.log1p(F.col("actual_spend").cast("double")).alias("amount"),
+            F.when(holdout_flag(F.col("customer_id")), "holdout").otherwise("train").alias("split")), "examples")
+    now = assemble.transform(_spend_history(lines, latest, horizon_days))
+    train = earlier.where(F.col("split") == "train")
+    buyers = train.where(F.col("buys") == 1)
+    n, n_buyers = train.count(), buyers.count()
+    chance = LogisticRegression(labelCol="buys", regParam=0.001).fit(train) if 0 < n_buyers < n else None
+    amount = LinearRegression(labelCol="amount", predictionCol="amount_given", regParam=0.001).fit(buyers) if n_buyers else None
+
+    def forecast(customers: DataFrame, name: str) -> DataFrame:
+        likely = F.lit(n_buyers / max(n, 1))
+        if chance:
+            customers, likely = chance.transform(customers), vector_to_array("probability")[1]
+        spend = F.lit(0.0)
+        if amount:
+            customers, spend = amount.transform(customers), F.greatest(F.expm1("amount_given"), F.lit(0.0))
+        return customers.withColumn(name, likely * spend)
+
+    backtest = forecast(earlier, "backtest_spend").select("customer_id", "actual_spend", "backtest_spend", "split")
+    return (forecast(now, "expected_spend").join(backtest, "customer_id", "left")
+            .select("customer_id", "actual_spend", "backtest_spend", "expected_spend", "split"))
+
+
 def category_revenue_forecast(transactions: DataFrame, window_months: int = 6) -> DataFrame:
     """Next month's revenue per category from a least-squares linear trend
     over the trailing ``window_months`` calendar months (months without

@@ -72,19 +72,22 @@ def order_feed_refresh(spark: SparkSession, raw: DataFrame, warehouse: str) -> D
 
     The feed is parsed once: every row is written with its disposition (kept,
     cancelled, quarantined) into a staging table partitioned by it, and each
-    stored table reads only its own partition.
+    stored table reads only its own partition.  Readers see the four new tables
+    together, once all are complete.
     """
     staged_path = scratch_path(spark, "parsed-feed")
     (cleaning.parse_feed(raw).withColumn("_disposition", cleaning.disposition())
      .write.partitionBy("_disposition").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
-    store.write_layout(cleaning.transactions_from(staged.filter(F.col("_disposition") == "kept")),
-                       warehouse, "transactions")
-    store.write_layout(cleaning.cancelled_from(staged.filter(F.col("_disposition") == "cancelled")),
-                       warehouse, "cancelled_orders")
-    tx = store.read_stored(spark, warehouse, "transactions", cleaning.TRANSACTION_COLUMNS)
-    store.write_layout(rfm.customer_rfm(tx), warehouse, "customers")
-    store.write_layout(reports.product_summary(tx), warehouse, "products")
+    lines = store.add_part(cleaning.transactions_from(staged.filter(F.col("_disposition") == "kept")),
+                           warehouse, "transactions")
+    tx = store.part_rows(spark, warehouse, [lines])
+    store.publish(spark, warehouse, [
+        lines,
+        store.add_part(cleaning.cancelled_from(staged.filter(F.col("_disposition") == "cancelled")),
+                       warehouse, "cancelled_orders"),
+        store.add_part(rfm.customer_rfm(tx), warehouse, "customers"),
+        store.add_part(reports.product_summary(tx), warehouse, "products")])
     tables = stored_tables(spark, warehouse)
     register_views(spark, tables)
     counts = [tables[t].agg(F.count(F.lit(1)).alias("row_count"))
@@ -95,6 +98,21 @@ def order_feed_refresh(spark: SparkSession, raw: DataFrame, warehouse: str) -> D
     return out
 
 
+def order_lines(tables: dict[str, DataFrame], order_id: str | None = None) -> DataFrame:
+    """All stored lines of one order, sold or cancelled; by default of the one with most lines.
+
+    The stored files have Bloom filters of their order ids, so a lookup reads little more
+    than the row groups that hold the order.
+    """
+    columns = ["row_order", "order_id", "date", "sku", "qty", "amount", "status"]
+    both = [tables[source].select(F.lit(source).alias("source"), *columns) for source in ("transactions", "cancelled_orders")]
+    lines = both[0].unionByName(both[1])
+    if order_id is None:
+        longest = lines.groupBy("order_id").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "order_id").first()
+        order_id = longest and longest["order_id"]
+    return lines.where(F.col("order_id") == F.lit(order_id))
+
+
 def _stored_in_order(df: DataFrame) -> DataFrame:
     # Positions follow the sorted partitions, so they keep the report's order.
     stored = materialized(df.withColumn("_pos", F.monotonically_increasing_id()), "report")
@@ -126,4 +144,4 @@ def partitioned_table_write(spark: SparkSession, transactions: DataFrame, path:
     and report the rows written to each partition."""
     partition_by, sort_by = store.TABLE_LAYOUTS["transactions"]
     store.write_table(transactions, path, partition_by, sort_by)
-    return store.rows_per_partition(spark, path, "year_month")
+    return store.rows_per_partition(spark.read.parquet(store.newest_version(spark, path)), "year_month")

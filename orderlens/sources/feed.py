@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.schemas import NA_TOKENS, RAW_TEXT_COLUMNS, REQUIRED_COLUMNS
+from orderlens.session import materialized
 from orderlens.sources.catalog import table_path
 
 
@@ -73,24 +74,25 @@ def normalize_feed(df: DataFrame, row_order_column: str = "index") -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-def file_order(df: DataFrame) -> Column:
-    """A number for each row of a file scan that rises in the order of file name and
-    place in the file, for feeds without a row number.
+def with_row_order(df: DataFrame) -> DataFrame:
+    """A scanned feed with an ``index`` column: its own, or else one that numbers
+    the rows from 0 in the order of file name and place in the file.
 
-    From the top, its bits are the file's rank (14), the megabyte where the row's
-    split starts (22) and the row's place in its task (27), so splits must be at
-    least a megabyte apart.
+    Spark reads a file in splits, each from start to end in one task.  The scan is
+    stored once, so that the numbers refer to the rows that were counted; a split
+    then starts after the rows of all splits before it.
     """
-    names = [row[0] for row in df.select("_metadata.file_path").distinct().orderBy("file_path").collect()]
-    file = F.array_position(F.array(*map(F.lit, names)), F.col("_metadata.file_path")) - 1
-    split = F.floor(F.col("_metadata.file_block_start") / (1 << 20)).cast("long")
-    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 27) - 1))
-    return F.shiftleft(file, 49) + F.shiftleft(split, 27) + place
-
-
-def with_row_order(df: DataFrame) -> DataFrame:
-    """A scanned feed with an ``index`` column, its own or else the file order."""
-    return df if "index" in df.columns else df.withColumn("index", file_order(df))
+    if "index" in df.columns:
+        return df
+    scanned = materialized(df.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_place")), "scanned-feed")
+    splits = scanned.groupBy("_file", "_block").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)  # one row a split
+    starts = splits.select("_file", "_block", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+                                               - F.col("_first")).alias("_shift"))
+    return (scanned.join(starts, ["_file", "_block"]).withColumn("index", F.col("_place") + F.col("_shift"))
+            .drop("_file", "_block", "_place", "_shift"))
 
 
 def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -113,8 +115,8 @@ def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
     return normalize_feed(with_row_order(fixed))
 
 
-def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a headered CSV order feed as text and normalise it.
+def read_feed_csv(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+    """Read headered CSV files of the order feed, or a folder of them, as text and normalise it.
 
     Every column is read as a string (no inference), doubled quotes are
     unescaped, and nothing is trimmed.  ``multi_line`` allows quoted line

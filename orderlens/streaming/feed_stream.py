@@ -10,19 +10,25 @@ after its order date still updates its own month.
 Running aggregates are published as a changelog: every micro-batch writes the
 keys it changed, with their full current values, into its own ``batch_id=N``
 folder (a replayed batch rewrites the same folder), and the current table is
-the latest row per key.
+the latest row per key.  Every few batches the current table is stored as a
+snapshot, so readers need only the newest one and the batches after it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.numeric import money, ratio_rounded
 from orderlens.operators import cleaning
 from orderlens.schemas import STORED_FEED_SCHEMA
+from orderlens.sources import store
 from orderlens.sources.feed import normalize_feed
 
+# Batches between two snapshots of a changelog.
+SNAPSHOT_BATCHES = 10
+
 
 def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder of feed files as a stream with the fixed feed schema."""
@@ -39,23 +45,39 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def changelog_writer(path: str):
+def changelog_writer(path: str, keys: list[str]):
     """A ``foreachBatch`` function that writes each micro-batch's changed keys
     into ``path/batch_id=N`` (a replayed batch overwrites its own folder)."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % SNAPSHOT_BATCHES == 0:
+            (_latest(batch.sparkSession, path, keys, batch.schema, batch_id)
+             .write.mode("overwrite").parquet(f"{path}-snapshots/upto={batch_id}"))
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
     return write
 
 
-def latest_from_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current rows of a changelog: for every key, its row from the latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+def _latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None,
+            before: int | None = None) -> DataFrame:
+    """Each key's row from the latest batch (earlier than ``before``), with its batch_id."""
+    snapshots = [int(folder.rsplit("=", 1)[1]) for folder in store.complete_folders(spark, f"{path}-snapshots/upto=*")]
+    start = max((upto for upto in snapshots if before is None or upto <= before), default=0)
+    reader = spark.read.schema(T.StructType([*schema, T.StructField("batch_id", T.IntegerType())])) if schema else spark.read
+    log = reader.parquet(path).where(F.col("batch_id") >= start)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    if start:
+        log = log.unionByName(spark.read.schema(log.schema).parquet(f"{path}-snapshots/upto={start}"))
+    values = [c for c in log.columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def latest_from_changelog(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
+    """Current rows of a changelog; ``schema`` is needed only if it may hold no rows yet."""
+    return _latest(spark, path, keys, T.StructType.fromDDL(schema) if schema else None).drop("batch_id")
+
+
 # ---------------------------------------------------------------------------
 # Incremental append of the cleaned tables
 # ---------------------------------------------------------------------------
@@ -88,42 +110,48 @@ def incremental_feed_append(spark: SparkSession, landing: str, tables: str, chec
 # Running monthly revenue
 # ---------------------------------------------------------------------------
 
+_MONTH = ["year_month", "year", "month"]
+
+
 def stream_monthly_revenue(spark: SparkSession, landing: str, state_dir: str, checkpoints: str,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> list:
     """Keep monthly revenue, distinct orders and distinct customers current.
 
-    Two queries: one streams exact revenue per month in update mode (changed
-    months are emitted each batch into a changelog); the other keeps the set
-    of (month, order) and (month, customer) keys seen so far in its state and
-    appends each key the first time it appears, so counting keys gives exact
-    distinct counts.  Both state stores are partitioned by key.
+    One query, and so one progress, carries the amounts of all lines and, from Spark's state
+    store, each (month, order) and (month, customer) that appears for the first time.
+    Every batch adds them to the totals before it and publishes the changed months as
+    whole rows.  A replayed batch starts from the same totals.
     """
     tx = cleaning.clean_transactions(feed_stream(spark, landing, max_files_per_trigger))
-    revenue = (tx.groupBy("year_month", "year", "month")
-               .agg(F.sum("total_amount").alias("revenue_exact")))
-    w1 = (revenue.writeStream.outputMode("update")
-          .foreachBatch(changelog_writer(f"{state_dir}/revenue"))
-          .option("checkpointLocation", f"{checkpoints}/revenue"))
-    keys = tx.select("year_month", F.explode(F.array(
-        F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("key")),
-        F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("key")))).alias("k"))
-    keys = keys.select("year_month", "k.kind", "k.key").dropDuplicates(["year_month", "kind", "key"])
-    w2 = (keys.writeStream.format("parquet").outputMode("append")
-          .option("path", f"{state_dir}/keys")
-          .option("checkpointLocation", f"{checkpoints}/keys"))
-    return [_run(w1, available_now), _run(w2, available_now)]
+    amounts = tx.select(*_MONTH, F.lit("amount").alias("kind"), F.lit(None).cast("string").alias("key"), "total_amount")
+    keys = (tx.select(*_MONTH, F.explode(F.create_map(F.lit("order"), "order_id", F.lit("customer"), "customer_id"))
+                      .alias("kind", "key"))
+            .dropDuplicates(["year_month", "kind", "key"])
+            .withColumn("total_amount", F.lit(0).cast("decimal(18,4)")))
+    publish = changelog_writer(f"{state_dir}/months", _MONTH)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy(*_MONTH).agg(
+            F.sum("total_amount").cast("decimal(38,4)").alias("revenue_exact"),
+            F.count_if(F.col("kind") == "order").alias("orders"), F.count_if(F.col("kind") == "customer").alias("customers"))
+        if batch_id:
+            before = _latest(spark, f"{state_dir}/months", _MONTH, added.schema, batch_id).drop("batch_id")
+            known = before.join(added.select("year_month"), "year_month", "left_semi").select(added.columns)
+            added = added.unionByName(known).groupBy(*_MONTH).agg(
+                F.sum("revenue_exact").cast("decimal(38,4)").alias("revenue_exact"),
+                F.sum("orders").alias("orders"), F.sum("customers").alias("customers"))
+        publish(added, batch_id)
+
+    writer = (amounts.unionByName(keys).writeStream.outputMode("append").foreachBatch(add)
+              .option("checkpointLocation", f"{checkpoints}/months"))
+    return [_run(writer, available_now)]
 
 
 def monthly_revenue_view(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current monthly revenue report from the streaming job's outputs."""
-    revenue = latest_from_changelog(spark, f"{state_dir}/revenue", ["year_month", "year", "month"])
-    counts = (spark.read.parquet(f"{state_dir}/keys").groupBy("year_month")
-              .agg(F.count_if(F.col("kind") == "order").alias("orders"),
-                   F.count_if(F.col("kind") == "customer").alias("customers")))
-    return (revenue.join(counts, "year_month")
-            .select("year_month", "year", "month", money("revenue_exact").alias("revenue"),
-                    "orders", "customers",
+    """The current monthly revenue report from the streaming job's output."""
+    return (latest_from_changelog(spark, f"{state_dir}/months", _MONTH)
+            .select(*_MONTH, money("revenue_exact").alias("revenue"), "orders", "customers",
                     ratio_rounded("revenue_exact", "orders").alias("avg_order_value"))
             .orderBy("year_month"))
 
@@ -141,7 +169,7 @@ def stream_cancellation_by_state(spark: SparkSession, landing: str, state_dir: s
            .groupBy(F.col("ship_state").alias("state"))
            .agg(F.count(F.lit(1)).alias("cancelled_orders"), F.sum("amount").alias("amount_exact")))
     writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(changelog_writer(f"{state_dir}/by_state"))
+              .foreachBatch(changelog_writer(f"{state_dir}/by_state", ["state"]))
               .option("checkpointLocation", f"{checkpoints}/by_state"))
     return [_run(writer, available_now)]
 

@@ -1,6 +1,7 @@
 """Streaming jobs: after the whole stream, and across restarts, the results
 equal the batch computation over the full table."""
 
+import datetime
 import os
 
 import pytest
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from orderlens import jobs
 from orderlens.operators import cleaning
 from orderlens.plans import reports
+from orderlens.schemas import STORED_FEED_SCHEMA
 from orderlens.sources.catalog import table_path
-from orderlens.streaming import feed_stream, status_stream
+from orderlens.streaming import feed_stream, spend_spikes, status_stream
+from orderlens.testing import compare
 
 
 def _land(spark, data_dir, table, time_col, landing, parts):
@@ -129,3 +132,65 @@ def test_line_status_merge_keeps_the_latest_update_in_any_order(spark):
                     ("o3", "s3"): (None, "Found", "update"), ("o4", "s4"): ("Pending", "Cancelled", "update")}
     other = status_stream.merge_line_status(status_stream.merge_line_status(base, late), early)
     assert _ms(other) == _ms(merged)
+
+
+def test_changed_months_are_published_as_whole_rows(spark, feed_landing, scratch):
+    data_dir, staged = feed_landing
+    glob_path = _link_first(staged, 6, os.path.join(scratch, "landing"))
+    feed_stream.stream_monthly_revenue(spark, glob_path, f"{scratch}/state", f"{scratch}/ckpt", max_files_per_trigger=1)
+    log = spark.read.parquet(f"{scratch}/state/months")
+    assert log.select("batch_id").distinct().count() == 6
+    rising = {}
+    for row in log.orderBy("batch_id").collect():
+        before = rising.get(row["year_month"], (0, 0, 0))
+        rising[row["year_month"]] = now = (row["revenue_exact"], row["orders"], row["customers"])
+        assert now >= before and row["revenue_exact"] > before[0]
+
+
+@pytest.mark.parametrize("snapshots", [2, 100])
+def test_spend_spikes_for_any_batches(spark, feed_landing, scratch, monkeypatch, snapshots):
+    monkeypatch.setattr(feed_stream, "SNAPSHOT_BATCHES", snapshots)
+    data_dir, staged = feed_landing
+    results = []
+    for name, first, files in (("a", 2, 1), ("b", 5, 3)):  # stopped and started again in between
+        for k in (first, 6):
+            glob_path = _link_first(staged, k, os.path.join(scratch, name, "landing"))
+            spend_spikes.stream_spend_spikes(spark, glob_path, f"{scratch}/{name}/out", f"{scratch}/{name}/ckpt",
+                                             max_files_per_trigger=files)
+        view = spend_spikes.spend_spikes_view(spark, f"{scratch}/{name}/out")
+        assert compare(view, spend_spikes.STREAM_SPEND_SPIKES_SQL, data_dir) == []
+        results.append(_ms(view))
+    assert results[0] == results[1] and results[0]
+
+
+def test_an_export_may_be_cut_by_a_batch(spark, scratch):
+    # Made-up lines of one customer: the last export comes in two files.
+    lines = [(i, f"A{i}", "100", i) for i in range(1, 6)] + [(7, "C", "500", 9), (8, "D", "90", 9), (9, "C", "1000", 9)]
+    names = [f.name for f in STORED_FEED_SCHEMA]
+    for number, part in enumerate((lines[:7], lines[7:])):
+        rows = [{"index": i, "order_id": o, "amount": a, "qty": "1", "date": "05-01-22", "status": "Shipped", "ship_postal_code": "7",
+                 "exported_at": datetime.datetime(2022, 5, day)} for i, o, a, day in part]
+        (spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], STORED_FEED_SCHEMA)
+         .coalesce(1).write.parquet(f"{scratch}/landing/{number}"))
+    spend_spikes.stream_spend_spikes(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1)
+    found = spend_spikes.spend_spikes_view(spark, f"{scratch}/out").collect()
+    # 1500 against a mean of (5 * 100 + 1500) / 6.
+    assert [(r["order_id"], r["n_orders"], r["avg_order_value"], r["spike_pct"]) for r in found] == [("C", 6, 333.33, 350.0)]
+
+
+def test_line_status_is_merged_into_the_stored_table(spark, scratch):
+    # Made-up line keys and updates.
+    def feed(*rows):
+        return status_stream.feed_line_status(spark.createDataFrame(rows, "order_id string, sku string, status string, row_order long"))
+
+    def updates(*rows):
+        return (spark.createDataFrame(rows, "order_id string, sku string, status string, event_at string, update_id long")
+                .withColumn("event_at", F.col("event_at").cast("timestamp_ntz")))
+
+    first = updates(("o1", "s", "Lost", "2022-01-05", 1))
+    status_stream.upsert_line_status(feed(("o1", "s", "Shipped", 1), ("o2", "s", "Pending", 2)), first, f"{scratch}/t")
+    for _ in range(2):  # the second time changes nothing
+        table = status_stream.upsert_line_status(feed(("o2", "s", "Shipped", 3), ("o3", "s", None, 4)),
+                                                 updates(("o4", "s", "Found", "2022-01-06", 2)), f"{scratch}/t")
+        assert _ms(table.select("order_id", F.coalesce("feed_status", F.lit("-")), F.coalesce("current_status", F.lit("-")), "source")) == [
+            ("o1", "Shipped", "Lost", "update"), ("o2", "Shipped", "Shipped", "feed"), ("o3", "-", "-", "feed"), ("o4", "-", "Found", "update")]
