@@ -9,6 +9,7 @@ trained on a small labelled table keeps the blocks of the article.
 from __future__ import annotations
 
 import csv
+import functools
 import io
 import re
 from collections.abc import Iterator
@@ -38,6 +39,19 @@ SIDE_WORDS = frozenset(
     "contentinfo cookie cookies copyright disclaimer disqus footer gdpr login menu modal nav navbar "
     "navigation newsletter notice pagination popup promo promotion recommended related replies reply "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# A name with a word of each of these marks what readers wrote.
+READER_WORDS = frozenset("guest member reader readers user users visitor visitors".split())
+CONTRIBUTIONS = frozenset("answers feedback letters messages opinions posts reactions responses reviews thoughts".split())
+# A name that begins so tells of the layout around a part, as in "no-sidebar".
+LAYOUT_WORDS = frozenset("has no with without".split())
+
+# Elements without an end tag: (elements that a start tag ends, elements that it doesn't reach beyond).
+CELLS = frozenset(["td", "th"])
+ENDED_BY = {
+    "li": ({"li", "p"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd", "p"}, {"dl"}), "dd": ({"dt", "dd", "p"}, {"dl"}),
+    "tr": ({"tr", "p", *CELLS}, {"table"}), "td": ({"p", *CELLS}, {"tr", "table"}), "th": ({"p", *CELLS}, {"tr", "table"}),
+    "option": ({"option"}, {"select"})}
+PARAGRAPH = ({"p"}, {"table", "button", *CELLS})
 
 # Labelled blocks of invented pages, in page order.  place: 0 beside the article
 # (menu, footer, advert ...), 1 unmarked, 2 in an article element.
@@ -96,6 +110,66 @@ page,place,words,linked,main
 6,1,66,2,1
 6,1,10,9,0
 6,0,25,5,0
+7,2,9,0,1
+7,2,80,0,1
+7,2,5,0,1
+7,2,64,2,1
+7,2,3,0,0
+7,2,8,8,0
+7,2,6,6,0
+7,2,9,9,0
+8,2,7,0,1
+8,2,41,0,1
+8,2,2,0,1
+8,2,12,0,1
+8,2,95,4,1
+8,2,4,0,0
+8,2,5,5,0
+8,2,11,11,0
+8,2,7,7,0
+8,2,5,5,0
+8,2,53,0,1
+9,2,10,0,1
+9,2,3,0,0
+9,2,7,7,0
+9,2,6,6,0
+9,2,70,1,1
+9,2,28,0,1
+9,2,2,0,0
+9,2,8,8,0
+9,2,10,10,0
+10,2,8,0,1
+10,2,33,0,1
+10,2,6,0,0
+10,2,9,9,0
+10,2,4,4,0
+11,2,6,6,1
+11,2,57,0,1
+11,2,12,3,1
+11,2,8,2,1
+11,2,14,6,1
+11,2,40,0,1
+11,2,5,5,1
+11,2,66,3,1
+11,2,9,4,1
+11,2,7,3,1
+11,2,31,0,1
+12,2,8,8,1
+12,2,90,0,1
+12,2,10,5,1
+12,2,13,2,1
+12,2,45,6,1
+12,2,4,4,1
+12,2,38,0,1
+13,1,8,0,1
+13,1,60,0,1
+13,1,72,0,1
+14,1,21,0,1
+14,1,24,0,1
+14,1,22,1,1
+15,1,4,0,1
+15,1,130,5,1
+16,1,18,0,1
 """
 FEATURES = ("place", "words", "link_density", "words_before", "link_density_before",
             "words_after", "link_density_after")
@@ -121,6 +195,15 @@ class BlockReader(HTMLParser):
             self.text.append(" ")
         if tag in BLOCK_TAGS:
             self.end_block()
+        ends, limits = ENDED_BY.get(tag, PARAGRAPH if tag in BLOCK_TAGS else ((), ()))
+        ended = None
+        for depth in range(len(self.open) - 1, 0, -1) if ends else ():
+            if self.open[depth][0] in limits:
+                break
+            if self.open[depth][0] in ends:
+                ended = depth
+        if ended:
+            del self.open[ended:]
         if tag == "body":  # a head without an end tag ends here
             del self.open[1:]
         if tag not in VOID_TAGS:
@@ -160,15 +243,23 @@ class BlockReader(HTMLParser):
         return self.blocks
 
 
+@functools.lru_cache(maxsize=10_000)
+def _is_beside(name: str) -> bool:
+    """Whether a class, id or role names a part beside the article."""
+    words = re.split(r"[^a-z]+", name)
+    return words[0] not in LAYOUT_WORDS and (
+        not SIDE_WORDS.isdisjoint(words) or not (READER_WORDS.isdisjoint(words) or CONTRIBUTIONS.isdisjoint(words)))
+
+
 def _place(tag: str, attrs: dict[str, str | None], around: int) -> int:
     if tag in ARTICLE_TAGS:
         return 2
     if tag in ("html", "body"):
         return around
-    named = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower()
+    names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower().split()
     hidden = ("hidden" in attrs or attrs.get("aria-hidden") == "true"
               or "display:none" in (attrs.get("style") or "").replace(" ", "").lower())
-    if tag in SIDE_TAGS or hidden or not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named)):
+    if tag in SIDE_TAGS or hidden or any(map(_is_beside, names)):
         return 0
     if tag == "header" and around != 2:  # an article's own header belongs to it
         return 0

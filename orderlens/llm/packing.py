@@ -14,6 +14,7 @@ import functools
 import os
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -68,7 +69,8 @@ class WordEncoder:
         """Remember the ids of words.  Letters and the marks after them are encoded
         apart, as the tokenizer does, and all new letter words in one call."""
         stems = {word: word.rstrip(MARKS) for word in words}
-        plain = [stem for stem in set(stems.values()).difference(self.known) if stem.isalpha()]
+        # Lower case can end a word with a combining mark, which the tokenizer joins to the marks after it.
+        plain = [stem for stem in set(stems.values()).difference(self.known) if stem.isalpha() and _stays_letters(stem)]
         ids = self.ids(" ".join(plain))
         ends = (4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 4).tolist()
         if len(ends) == len(plain):  # one word, one word end
@@ -76,7 +78,7 @@ class WordEncoder:
         for word, stem in stems.items():
             if word not in self.known:
                 marks = word[len(stem):]
-                if stem.isalpha() and stem in self.known:
+                if stem.isalpha() and stem in self.known and _stays_letters(stem):
                     if marks not in self.known:
                         self.known[marks] = self.ids(marks)
                     self.known[word] = self.known[stem] + self.known[marks]
@@ -84,6 +86,10 @@ class WordEncoder:
                     self.known[word] = self.ids(word)
 
 
+def _stays_letters(word: str) -> bool:
+    return word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha()
+
+
 @functools.lru_cache(maxsize=1)
 def word_encoder(model: str) -> WordEncoder:
     """The encoder of a worker, which outlives a task.  Spark runs a task on every

@@ -101,3 +101,27 @@ def test_page_text_is_the_article(spark):
                                   "page_id int, html string, text string")
     found = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
     assert found == {1: f"Mill & river\n{body} More text\n{body}", 2: "", 3: "", 4: ""}
+
+
+def test_markup_that_browsers_forgive_keeps_the_article(spark):
+    # Made-up pages: unclosed paragraphs, a layout class, readers' posts, links inside the article.
+    body = "The river rose in spring and the mill stood still for nine long days before anyone came to look at it again."
+    pages = {
+        f"<body><p class=share>Share this<p>{body}<ul><li>{body}<li>{body}</ul>": [body] * 3,
+        f"<body><div class='page no-sidebar'><h1>Mill</h1><p>{body}</p></div>": ["Mill", body],
+        f"<body><article><h1>Mill</h1><p>{body}</p></article><div class=user-posts><p>Anna</p><p>{body}</p></div>": ["Mill", body],
+        f"<table><tr><td class=menu>Home<td>{body}<tr><td>{body}</table>": [body] * 2,
+        "<div>" * 2000 + f"<p>{body}</p>" + "</div>" * 2000: [body],
+        "<body>" + f"<p>{body}</p>" * 3000: [body] * 3000}
+    rows = html_text.extract_text(spark.createDataFrame([(html,) for html in pages], "html string")).collect()
+    assert {r["html"]: r["text"].split("\n") for r in rows} == pages
+
+
+def test_neighbouring_blocks_decide(spark):
+    # The same made-up heading, before links to other pages and before a paragraph.
+    tree = html_text.train_block_tree(spark)
+    body = "The river rose in spring and the mill stood still for nine long days before anyone came to look at it again."
+    links = "<ul><li><a href=/a>The other mill by the lake</a><li><a href=/b>Why rivers rise in spring</a></ul>"
+    before = f"<article><p>{body}</p><h3>More stories</h3>"
+    assert html_text.main_text(f"{before}{links}</article>", tree) == body
+    assert html_text.main_text(f"{before}<p>{body}</p></article>", tree) == f"{body}\nMore stories\n{body}"
