@@ -14,15 +14,13 @@ both sides of a size limit can be compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.frames import text_slices, with_column, without
+from orderlens.llm.frames import slices
 from orderlens.session import materialized
 
 PLACES = 256
@@ -97,18 +95,25 @@ def fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint")
 
     Equal texts have equal fingerprints.  A null text counts as empty.
     """
-    docs = without(docs, name)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start, texts = 0, []
-            for first, part in text_slices(batch, text):
-                texts += part
-                if sum(map(len, texts)) > BATCH_CHARS or first + len(part) == batch.num_rows:
-                    yield with_column(batch.slice(start, len(texts)), name, pa.array(walk_prints(texts), pa.string()))
-                    start, texts = start + len(texts), []
-
-    return docs.mapInArrow(run, docs.withColumn(name, F.lit("")).schema)
+    return docs.withColumn(name, print_of(text))
+
+
+def print_of(text: Column | str) -> Column:
+    """The fingerprint of a text.  Spark sends all that one row needs to Python together."""
+
+    @F.arrow_udf("string")
+    def walk(texts: pa.Array) -> pa.Array:
+        prints: list[str] = []
+        waiting, chars = [], 0
+        for _, some in slices(texts):
+            waiting += some
+            chars += sum(map(len, some))
+            if chars > BATCH_CHARS:
+                prints += walk_prints(waiting)
+                waiting, chars = [], 0
+        return pa.array(prints + (walk_prints(waiting) if waiting else []), pa.string())
+
+    return walk(text)
 
 
 def likeness(one: Column, other: Column) -> Column:

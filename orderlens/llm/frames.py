@@ -17,9 +17,13 @@ def without(df: DataFrame, *names: str) -> DataFrame:
 def text_slices(batch: pa.RecordBatch, column: str, rows: int = 64) -> Iterator[tuple[int, list[str]]]:
     """(first row, texts) for a few rows of an Arrow batch at a time; a null
     text counts as empty.  Keeps the Python copies of long texts small."""
-    values = batch.column(batch.schema.get_field_index(column))
-    for start in range(0, len(values), rows):
-        yield start, [text or "" for text in values.slice(start, rows).to_pylist()]
+    return slices(batch.column(batch.schema.get_field_index(column)), rows)
+
+
+def slices(texts: pa.Array, rows: int = 64) -> Iterator[tuple[int, list[str]]]:
+    """(first row, texts) for a few texts of an Arrow array at a time, null as empty."""
+    for start in range(0, len(texts), rows):
+        yield start, [text or "" for text in texts.slice(start, rows).to_pylist()]
 
 
 def with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
