@@ -13,8 +13,9 @@ from __future__ import annotations
 import functools
 import re
 import zlib
+from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.feature import CountVectorizerModel
@@ -22,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.frames import without
+from orderlens.llm.frames import slices, without
 from orderlens.session import materialized
 
 # Labelled documents that a model is fitted on at most.
@@ -36,32 +37,43 @@ STEPS = 60
 STEP_SIZE = 0.1
 # Letters of the word beginnings that count as terms of their own.
 BEGINNINGS = (4, 5, 6)
+# Words whose terms a worker remembers.
+REMEMBERED_WORDS = 30_000
 WORD = re.compile(r"[^\W_]+")
 
 
+@functools.lru_cache(maxsize=1)
+def _word_terms(kept: frozenset[str] | None) -> Callable[[str], tuple[str, ...]]:
+    """The hashes of a word and its beginnings.  Lives as long as its worker."""
+    @functools.lru_cache(maxsize=REMEMBERED_WORDS)
+    def of_word(word: str) -> tuple[str, ...]:
+        own = {word, *("^" + word[:n] for n in BEGINNINGS)}
+        hashes = {format(zlib.crc32(term.encode()) % HASHED_TERMS, "x") for term in own}
+        return tuple(hashes if kept is None else hashes & kept)
+
+    return of_word
+
+
 def terms(text: Column, kept: frozenset[str] | None = None) -> Column:
     """Hashes of the distinct lower-case words of each whole text and of their
     beginnings; only those in ``kept``, if given."""
 
-    @F.pandas_udf("array<string>")
-    def find(texts: pd.Series) -> pd.Series:
-        @functools.lru_cache(maxsize=200_000)
-        def of_word(word: str) -> tuple[str, ...]:
-            own = {word, *("^" + word[:n] for n in BEGINNINGS)}
-            hashes = {format(zlib.crc32(term.encode()) % HASHED_TERMS, "x") for term in own}
-            return tuple(hashes if kept is None else hashes & kept)
-
-        return texts.map(lambda one: list(set().union(*map(of_word, set(WORD.findall((one or "").lower()))))))
+    @F.arrow_udf("array<string>")
+    def find(texts: pa.Array) -> pa.Array:
+        of_word = _word_terms(kept)
+        return pa.array([list(set().union(*map(of_word, set(WORD.findall(one.lower()))))) for _, some in slices(texts)
+                         for one in some], pa.list_(pa.string()))
 
     return find(text)
 
 
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
-        label: str = "toxic", rows: int = TRAINING_ROWS) -> PipelineModel | None:
+        label: str = "toxic", rows: int = TRAINING_ROWS, kept_terms: int = KEPT_TERMS) -> PipelineModel | None:
     """A model from the texts whose doc_id has a label 0 or 1 in ``labels``.
 
     Of more than ``rows`` labels, ``rows`` are chosen by a hash of their id; a
-    document that is labelled both 0 and 1 counts as 1.  Without examples of
+    document that is labelled both 0 and 1 counts as 1.  The ``kept_terms`` most telling
+    terms enter the model.  Without examples of
     both labels there is nothing to learn, and no model.
     """
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
@@ -73,7 +85,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
     if examples.select("label").distinct().count() < 2:
         return None
     hashed = materialized(examples.select("label", terms(F.col("text")).alias("terms")), "terms")
-    kept = _telling_terms(hashed)
+    kept = _telling_terms(hashed, kept_terms)
     if not kept:
         return None
     features = CountVectorizerModel.from_vocabulary(kept, "terms", "features").setBinary(True)
@@ -82,7 +94,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
     return PipelineModel([features, machine.fit(features.transform(hashed).drop("terms").coalesce(4))])
 
 
-def _telling_terms(hashed: DataFrame) -> list[str]:
+def _telling_terms(hashed: DataFrame, most: int) -> list[str]:
     """The terms whose presence goes with the label, by the chi-squared statistic
     of the two-by-two table with Yates's correction, strongest first."""
     texts, toxic = hashed.agg(F.count("*"), F.sum("label")).first()
@@ -92,7 +104,7 @@ def _telling_terms(hashed: DataFrame) -> list[str]:
     spread = F.col("with") * (texts - F.col("with")) * toxic * (texts - toxic)
     found = found.where((apart > 0) & (spread > 0)).withColumn("chi2", apart * apart * texts / spread)
     return [row["term"] for row in found.where(F.col("chi2") >= LEAST_CHI2)
-            .orderBy(F.desc("chi2"), "term").limit(KEPT_TERMS).collect()]
+            .orderBy(F.desc("chi2"), "term").limit(most).collect()]
 
 
 def score(docs: DataFrame, model: PipelineModel | None, text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import collections
 import os
+import random
 
 import numpy as np
 import pytest
@@ -79,3 +80,14 @@ def test_packing_respects_loss_limits_of_instruction_data():
         tokens[sequence] += length
     assert sum(tokens.values()) == 40 * 300 and sum(loss.values()) == 40 * 100
     assert max(loss.values()) <= 250 and max(tokens.values()) <= 1000
+
+
+def test_word_ids_do_not_depend_on_earlier_texts(tokenizers_dir):
+    with open(os.path.join(tokenizers_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    rng = random.Random(4)
+    scripts = [range(0x41, 0x7b), range(0xc0, 0x250), range(0x370, 0x530), range(0x300, 0x330), range(0x1e00, 0x2000), [0x130, 0x131, 0x3a3]]
+    words = ["PARTİSİ", *("".join(chr(rng.choice(rng.choice(scripts))) for _ in range(rng.randrange(1, 6))) for _ in range(5000))]
+    for word in words:  # made-up words, each alone and then before a mark
+        for text in (word, word + rng.choice(",.!?") + " next"):
+            assert encoder.encode([text]) == [encoder.ids(text)]
