@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected
@@ -35,10 +35,10 @@ from orderlens.session import materialized
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(3, 4)
 # Subsets that one task counts, and shingles that one task verifies, at a time.
-TASK_SUBSETS = 2_000_000
-TASK_SHINGLES = 3_000_000
-# Rows of a (document, block) table that are broadcast at most.
-BROADCAST_ROWS = 2_000_000
+TASK_SUBSETS = 1_000_000
+TASK_SHINGLES = 1_500_000
+# Rows, of some 60 bytes, that say which task verifies a text and are broadcast at most.
+BROADCAST_ROWS = 1_000_000
 
 _ODD = np.random.default_rng(5).integers(0, 1 << 63, SHINGLE_WORDS + 3, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -158,7 +158,7 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     """
     docs = without(docs, "n_shingles", "component_id")
     found = _grouped(docs, text, doc_id).drop("first_text")
-    return (docs.withColumn("text_key", F.xxhash64(text)).join(found, "text_key", "left").drop("text_key")
+    return (docs.withColumn("text_key", _text_key(text)).join(found, "text_key", "left").drop("text_key")
             .withColumn("component_id", F.coalesce("component_id", F.col(doc_id).cast("long"))))
 
 
@@ -169,19 +169,24 @@ def one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     kept = _grouped(docs, text, doc_id).where("n_shingles = 0 or text_key = first_text").select("text_key")
     # Equal texts become one row before they are sent anywhere.
     wordless = ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\t-\r\x20]")
-    return (docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(text).alias("text_key"),
+    return (docs.select(F.struct(*docs.columns).alias("row"), _text_key(text).alias("text_key"),
                         F.struct(F.col(doc_id).isNull(), F.col(doc_id).cast("long")).alias("order"),
                         F.when(wordless, F.monotonically_increasing_id()).alias("alone"))
             .groupBy("text_key", "alone").agg(F.min_by("row", "order").alias("row"))
             .join(kept, "text_key", "left_semi").select("row.*"))
 
 
+def _text_key(text: str) -> Column:
+    """128 bits that stand for a text; a null one counts as empty."""
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
+
+
 def _grouped(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     """(text_key, n_shingles, component_id, first_text) of every text; first_text is the
     key of a text that has the component's smallest doc_id."""
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"),
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _text_key(text).alias("text_key"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sets = materialized(rows.mapInArrow(_measure, "doc_id bigint, text_key bigint, set_key bigint, n_shingles bigint"),
+    sets = materialized(rows.mapInArrow(_measure, "doc_id bigint, text_key binary, set_key bigint, n_shingles bigint"),
                         "sets")
     links = connected(_links(rows, sets))
 
@@ -227,7 +232,8 @@ def _links(rows: DataFrame, sets: DataFrame) -> DataFrame:
                      .otherwise(F.col("block")).alias("task"),
                      F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
                      (F.col("parts") == 1).alias("shared")))
-    if chosen.count() <= BROADCAST_ROWS:
+    dealt = materialized(dealt, "dealt")
+    if dealt.count() <= BROADCAST_ROWS:  # otherwise the texts are exchanged; the result is the same
         dealt = F.broadcast(dealt)
     texts = rows.join(dealt, rows["doc_id"].eqNullSafe(dealt["doc_id"]) & (rows["text_key"] == dealt["text_key"]))
     return (texts.select("text", "task", "low", "high", "shared")

@@ -10,6 +10,8 @@ Then the documents are exchanged once, each straight to its part.
 
 from __future__ import annotations
 
+import bisect
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,8 @@ from orderlens.session import materialized
 KEY_END = 1 << 128
 # Bytes of text that one task sorts.
 PART_BYTES = 128 << 20
+# Boundaries that one round of counting probes.
+MAX_PROBES = 100_000
 
 
 def text_bytes(text: str = "text") -> Column:
@@ -48,7 +52,7 @@ def part_of(key: Column, splitters: list[int]) -> Column:
     return count(key)
 
 
-def find_splitters(sizes: DataFrame, parts: int, tolerance: int, probes: int = 63) -> list[int]:
+def find_splitters(sizes: DataFrame, parts: int, tolerance: int) -> list[int]:
     """Keys that cut ``sizes`` (key, size) into ``parts`` of equal total size.
 
     The size below each splitter is within ``tolerance`` of its target, or the
@@ -60,6 +64,8 @@ def find_splitters(sizes: DataFrame, parts: int, tolerance: int, probes: int = 6
     low, high = [(0, 0)] * len(targets), [(KEY_END - 1, total)] * len(targets)
     found: dict[int, int] = {}
     while len(found) < len(targets):
+        # Many splitters get fewer probes each, so that a round counts a bounded number of intervals.
+        probes = max(3, min(63, MAX_PROBES // (len(targets) - len(found))))
         candidates = sorted({low[i][0] + (high[i][0] - low[i][0]) * p // (probes + 1)
                              for i in range(len(targets)) if i not in found for p in range(1, probes + 1)})
         counted = {row["part"]: row for row in
@@ -73,11 +79,14 @@ def find_splitters(sizes: DataFrame, parts: int, tolerance: int, probes: int = 6
             edges.append((first, below))
             below += counted[part]["size"]
             edges.append((min(last + 1, KEY_END - 1), below))
+        sums = [edge[1] for edge in edges]  # keys and sums rise together
         for i, target in enumerate(targets):
             if i in found:
                 continue
-            low[i] = max([low[i], *(e for e in edges if e[1] <= target)], key=lambda e: (e[1], e[0]))
-            high[i] = min([high[i], *(e for e in edges if e[1] > target)], key=lambda e: (e[1], e[0]))
+            enough = bisect.bisect_right(sums, target)
+            low[i] = max(low[i], edges[enough - 1], key=lambda e: (e[1], e[0]))
+            if enough < len(edges):
+                high[i] = min(high[i], edges[enough], key=lambda e: (e[1], e[0]))
             nearest = min(low[i], high[i], key=lambda e: abs(e[1] - target))
             if abs(nearest[1] - target) <= tolerance or high[i][0] - low[i][0] <= 1:
                 found[i] = nearest[0]
@@ -89,8 +98,8 @@ def shard_by_bytes(docs: DataFrame, shards: int, text: str = "text", doc_id: str
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the place in
     the shard, without gaps from 0.
 
-    The bytes of a shard differ from an equal share by ``tolerance`` of it at
-    most, plus one document.  Copies of a text share a shard unless that would
+    A null text has no bytes and counts as one, as an empty one does.  The bytes of a
+    shard differ from an equal share by ``tolerance`` of it at most, plus one document.  Copies of a text share a shard unless that would
     break the balance.  Rows with the same text and doc_id stay together.
     Existing ``shard`` and ``slot`` columns are replaced.
     """
@@ -98,7 +107,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, text: str = "text", doc_id: str
     sizes = materialized(docs.select(order_key(text, doc_id).alias("key"), text_bytes(text).alias("size")), "sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     in_shard = max(1, -(-total // (shards * part_bytes)))
-    splitters = find_splitters(sizes, shards * in_shard, int(tolerance * total / shards))
+    splitters = find_splitters(sizes, shards * in_shard, int(min(tolerance * total / shards, part_bytes / 10)))
 
     rows = dict(sizes.groupBy(part_of(F.col("key"), splitters).alias("part")).count().collect())
     first_slots, slot = [], 0

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import edit_prints, jaccard_join, nearest, sharding
 from orderlens.llm.components import connected
+from orderlens.session import materialized
 
 
 def _shingles(text):
@@ -180,3 +182,16 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, copies):
 
 def test_no_rows_make_no_shards(spark):
     assert sharding.shard_by_bytes(spark.createDataFrame([], "doc_id bigint, text string"), 8).count() == 0
+
+
+def test_many_splitters_are_found_in_few_rounds(spark):
+    # Made-up sizes of 600,000 rows in 10,000 parts.
+    rows = spark.range(600_000).select(
+        F.unhex(F.substring(F.md5(F.col("id").cast("string")), 1, 32)).alias("key"), (F.col("id") % 7 + 1).alias("size"))
+    sizes = materialized(rows, "sizes")
+    started = time.monotonic()
+    splitters = sharding.find_splitters(sizes, 10_000, 24)
+    assert time.monotonic() - started < 120
+    parts = sizes.groupBy(sharding.part_of(F.col("key"), splitters).alias("part")).agg(F.sum("size").alias("size"))
+    found = [row["size"] for row in parts.collect()]
+    assert len(found) == 10_000 and max(abs(size - 240) for size in found) <= 2 * 24
