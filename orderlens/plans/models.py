@@ -100,43 +100,55 @@ def cancellation_propensity(raw: DataFrame) -> DataFrame:
         F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
+CHURN_FEATURES = ["recency_days", "frequency", "log_monetary", "tenure_days"]
+
+
+def _order_history(lines: DataFrame, as_of: Column) -> DataFrame:
+    """What a customer's orders up to a date say about the next one."""
+    per_order = lines.filter(F.col("date") <= as_of).groupBy("customer_id", "order_id").agg(
+        F.sum("total_amount").alias("_t"), F.max("date").alias("_d"), F.min("date").alias("_f"))
+    return per_order.groupBy("customer_id").agg(
+        F.datediff(as_of, F.max("_d")).cast("double").alias("recency_days"),
+        F.count(F.lit(1)).cast("double").alias("frequency"),
+        F.log1p(F.sum("_t").cast("double")).alias("log_monetary"),
+        F.datediff(as_of, F.min("_f")).cast("double").alias("tenure_days"))
+
+
 def churn_examples(transactions: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Customers active before the cut-off (latest date minus the horizon),
     with features from that history and label 1 when they did not order in
     the following ``horizon_days``."""
     lines = identified_lines(transactions)
     cutoff = F.date_sub(lines.agg(F.max("date")).scalar(), horizon_days)
-    history = lines.filter(F.col("date") <= cutoff)
-    future = (lines.filter((F.col("date") > cutoff) & (F.col("date") <= F.date_add(cutoff, horizon_days)))
-              .select("customer_id").distinct().withColumn("_active", F.lit(1)))
-    per_order = history.groupBy("customer_id", "order_id").agg(F.sum("total_amount").alias("_t"),
-                                                               F.max("date").alias("_d"),
-                                                               F.min("date").alias("_f"))
-    feats = per_order.groupBy("customer_id").agg(
-        F.datediff(cutoff, F.max("_d")).cast("double").alias("recency_days"),
-        F.count(F.lit(1)).cast("double").alias("frequency"),
-        F.log1p(F.sum("_t").cast("double")).alias("log_monetary"),
-        F.datediff(cutoff, F.min("_f")).cast("double").alias("tenure_days"))
-    return (feats.join(future, "customer_id", "left")
+    future = lines.filter(F.col("date") > cutoff).select("customer_id").distinct().withColumn("_active", F.lit(1))
+    return (_order_history(lines, cutoff).join(future, "customer_id", "left")
             .withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0))
             .drop("_active"))
 
 
 def churn_propensity(transactions: DataFrame, horizon_days: int = 90) -> DataFrame:
-    """Per customer: churned label, predicted churn probability and split."""
+    """Every customer's probability of not ordering in the next ``horizon_days``.
+
+    The rule is learned from an earlier date: ``churned`` says whether the customer ordered
+    since, ``churn_probability`` what the rule said then; both are null for customers who
+    joined later.  ``next_churn_probability`` applies the same rule to all orders.
+    """
     data = materialized(churn_examples(transactions, horizon_days).withColumn(
         "_test", holdout_flag(F.col("customer_id"))), "examples")
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=["recency_days", "frequency", "log_monetary", "tenure_days"],
-                        outputCol="_raw"),
+        VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(data.filter(~F.col("_test")))
-    scored = model.transform(data)
-    return scored.select("customer_id", F.col("label").cast("int").alias("churned"),
-                         vector_to_array("probability")[1].alias("churn_probability"),
-                         F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    chance = vector_to_array("probability")[1]
+    earlier = model.transform(data).select(
+        "customer_id", F.col("label").cast("int").alias("churned"), chance.alias("churn_probability"),
+        F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    lines = identified_lines(transactions)
+    now = model.transform(_order_history(lines, lines.agg(F.max("date")).scalar()))
+    return (now.select("customer_id", chance.alias("next_churn_probability")).join(earlier, "customer_id", "left")
+            .select("customer_id", "churned", "churn_probability", "split", "next_churn_probability"))
 
 
 SPEND_FEATURES = ["recency", "tenure", "orders", "spend", "recent_orders", "recent_spend"]
