@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, itemsets, rfm, sketches
-from orderlens.plans import analysis, dashboard, fulfilment, migration, models, places, refresh, reports
+from orderlens.plans import analysis, dashboard, fulfilment, migration, models, places, recommendations, refresh, reports
 from orderlens.session import materialized, scratch_path, shared_dir
 from orderlens.sources import store
 from orderlens.sources.catalog import read_table
@@ -494,6 +494,11 @@ def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.customer_spend_forecast(Workload(spark, data_dir).transactions)
 
 
+def style_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten styles that each customer is likeliest to buy next, with a backtest."""
+    return recommendations.style_recommendations(Workload(spark, data_dir).transactions)
+
+
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's revenue per category from a trailing linear trend."""
     return models.category_revenue_forecast(Workload(spark, data_dir).transactions)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from orderlens import jobs
 from orderlens.operators import cleaning
 from orderlens.plans import reports
-from orderlens.schemas import STORED_FEED_SCHEMA
+from orderlens.schemas import STATUS_UPDATES_SCHEMA, STORED_FEED_SCHEMA
 from orderlens.sources.catalog import table_path
-from orderlens.streaming import feed_stream, spend_spikes, status_stream
+from orderlens.streaming import feed_stream, spend_spikes, stalled_shipments, status_stream
 from orderlens.testing import compare
 
 
@@ -178,6 +178,35 @@ def test_an_export_may_be_cut_by_a_batch(spark, scratch):
     assert [(r["order_id"], r["n_orders"], r["avg_order_value"], r["spike_pct"]) for r in found] == [("C", 6, 333.33, 350.0)]
 
 
+def test_stalled_shipments_for_any_batches(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    staged = _land(spark, data_dir, "status_updates", "received_at", os.path.join(scratch, "all"), 6)
+    for name, first, files in (("a", 2, 1), ("b", 5, 3)):  # stopped and started again in between
+        for k in (first, 6):
+            glob_path = _link_first(staged, k, os.path.join(scratch, name, "landing"))
+            stalled_shipments.stream_stalled_shipments(spark, glob_path, f"{scratch}/{name}/out", f"{scratch}/{name}/ckpt",
+                                                       max_files_per_trigger=files)
+        view = stalled_shipments.stalled_shipments_view(spark, f"{scratch}/{name}/out")
+        assert view.count() > 0
+        assert compare(view, stalled_shipments.STREAM_STALLED_SHIPMENTS_SQL, data_dir) == []
+
+
+def test_silence_is_noticed_without_another_update(spark, scratch):
+    # Made-up updates: (parcel, day received, status).  Only other parcels move the clock.
+    updates = [[("A", 1, "Shipped"), ("B", 1, "Shipped"), ("C", 1, "Delivered"), ("B", 8, "Shipped")],
+               [("E", 9, "Cancelled")], [("A", 20, "Lost"), ("B", 20, "Delivered")], [("D", 60, "Shipped")]]
+    seen = []
+    for number, part in enumerate(updates):
+        rows = [(number * 10 + i, "o", sku, status, None, None, datetime.datetime(2022, 1, 1) + datetime.timedelta(day),
+                 datetime.datetime(2022, 1, 1) + datetime.timedelta(day), None) for i, (sku, day, status) in enumerate(part)]
+        spark.createDataFrame(rows, STATUS_UPDATES_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/{number}")
+        stalled_shipments.stream_stalled_shipments(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/ckpt")
+        view = stalled_shipments.stalled_shipments_view(spark, f"{scratch}/out")
+        seen.append(sorted((r["sku"], r["silent_since"].day - 1, r["alert_at"].day - 1) for r in view.collect()))
+    # Seven days exactly are not too long.
+    assert seen == [[], [("A", 1, 8)], [("A", 1, 8), ("B", 8, 15)], [("A", 1, 8), ("B", 8, 15)]]
+
+
 def test_line_status_is_merged_into_the_stored_table(spark, scratch):
     # Made-up line keys and updates.
     def feed(*rows):
