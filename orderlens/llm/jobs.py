@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (byte_bpe, html_text, jaccard_join, line_quality, nearest, packing, personal_data, sharding,
                            token_alignment, token_counts, toxicity)
-from orderlens.session import materialized, scratch_path
+from orderlens.session import materialized, shared_dir
 from orderlens.sources.catalog import read_table
 
 SHARDS = 8
@@ -50,10 +50,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token counts of every document, and which exceed the context length."""
+    """Token counts of every document, and which exceed the context length.
+
+    Counts are kept for later runs, whatever folder their documents come from.
+    """
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    counted = token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"), scratch_path(spark, "token-counts"))
+    counted = token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"), f"{shared_dir(spark)}/orderlens-token-counts")
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 

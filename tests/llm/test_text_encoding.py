@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm import byte_bpe, jobs, packing, token_counts
+from orderlens.session import shared_dir
 
 
 def test_counts_match_the_library_and_later_runs_encode_nothing(spark, odd_docs, tokenizers_dir, scratch):
@@ -25,6 +26,15 @@ def test_counts_match_the_library_and_later_runs_encode_nothing(spark, odd_docs,
     assert token_counts.count_tokens(odd_docs.limit(0), model, cache).count() == 0
 
 
+def test_the_next_run_finds_the_counts_of_the_last(spark, sf0001):
+    first = jobs.document_token_counts(spark, sf0001).collect()
+    cache = f"{shared_dir(spark)}/orderlens-token-counts"
+    stored = spark.read.parquet(cache).count()
+    assert stored > 0
+    assert sorted(jobs.document_token_counts(spark, sf0001).collect()) == sorted(first)
+    assert spark.read.parquet(cache).count() == stored
+
+
 @pytest.mark.parametrize("chunk, overlap", [(1 << 15, 1 << 10), (400, 60), (50, 7)])
 def test_chunked_encoding_is_that_of_the_whole_text(odd_docs, tokenizers_dir, chunk, overlap):
     ranks = byte_bpe.read_ranks(os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken"))
