@@ -61,8 +61,11 @@ def terms(text: Column, kept: frozenset[str] | None = None) -> Column:
     @F.arrow_udf("array<string>")
     def find(texts: pa.Array) -> pa.Array:
         of_word = _word_terms(kept)
-        return pa.array([list(set().union(*map(of_word, set(WORD.findall(one.lower()))))) for _, some in slices(texts)
-                         for one in some], pa.list_(pa.string()))
+        # A few texts at a time: the terms of a whole batch are many times as large in Python as in Arrow.
+        kind = pa.list_(pa.string())
+        return pa.concat_arrays([pa.array([], kind), *(
+            pa.array([list(set().union(*map(of_word, set(WORD.findall(one.lower()))))) for one in some], kind)
+            for _, some in slices(texts))])
 
     return find(text)
 
