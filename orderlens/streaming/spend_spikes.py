@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from orderlens.functions.numeric import ratio_rounded
 from orderlens.functions.sqltext import sql_ratio_rounded
 from orderlens.operators import cleaning
-from orderlens.streaming.feed_stream import changelog_writer, feed_stream, latest_from_changelog
+from orderlens.streaming.feed_stream import changelog_writer, feed_stream, latest_from_changelog, run
 
 _SPIKE = ("customer_id string, order_id string, exported_at timestamp_ntz, order_total decimal(38,4), "
           "n_orders bigint, total_spend decimal(38,4)")
@@ -82,10 +82,7 @@ def stream_spend_spikes(spark: SparkSession, landing: str, output: str, checkpoi
         statefulProcessor=SpendSpikes(), outputStructType=_SPIKE, outputMode="Append", timeMode="None")
     writer = (spikes.writeStream.outputMode("append").foreachBatch(changelog_writer(output, ARRIVAL))
               .option("checkpointLocation", f"{checkpoints}/spikes"))
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return run(spark, writer, available_now)
 
 
 def spend_spikes_view(spark: SparkSession, output: str) -> DataFrame:

@@ -207,6 +207,24 @@ def test_silence_is_noticed_without_another_update(spark, scratch):
     assert seen == [[], [("A", 1, 8)], [("A", 1, 8), ("B", 8, 15)], [("A", 1, 8), ("B", 8, 15)]]
 
 
+@pytest.fixture()
+def heap_state(spark):
+    """A session that was not set up for streams: Spark's own state store keeps one value a key."""
+    ours = spark.conf.get(feed_stream.STATE_STORE)
+    other = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(feed_stream.STATE_STORE, other)
+    yield
+    assert spark.conf.get(feed_stream.STATE_STORE) == other
+    spark.conf.set(feed_stream.STATE_STORE, ours)
+
+
+def test_spend_spikes_in_any_session(spark, feed_landing, scratch, heap_state):
+    data_dir, staged = feed_landing
+    glob_path = _link_first(staged, 6, os.path.join(scratch, "landing"))
+    spend_spikes.stream_spend_spikes(spark, glob_path, f"{scratch}/out", f"{scratch}/ckpt")
+    assert compare(spend_spikes.spend_spikes_view(spark, f"{scratch}/out"), spend_spikes.STREAM_SPEND_SPIKES_SQL, data_dir) == []
+
+
 def test_line_status_is_merged_into_the_stored_table(spark, scratch):
     # Made-up line keys and updates.
     def feed(*rows):
