@@ -225,6 +225,14 @@ def test_spend_spikes_in_any_session(spark, feed_landing, scratch, heap_state):
     assert compare(spend_spikes.spend_spikes_view(spark, f"{scratch}/out"), spend_spikes.STREAM_SPEND_SPIKES_SQL, data_dir) == []
 
 
+def test_stalled_shipments_in_any_session(spark, data_root, scratch, heap_state):
+    data_dir = os.path.join(data_root, "odd")
+    _land(spark, data_dir, "status_updates", "received_at", f"{scratch}/landing", 2)
+    stalled_shipments.stream_stalled_shipments(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/ckpt")
+    assert compare(stalled_shipments.stalled_shipments_view(spark, f"{scratch}/out"),
+                   stalled_shipments.STREAM_STALLED_SHIPMENTS_SQL, data_dir) == []
+
+
 def test_line_status_is_merged_into_the_stored_table(spark, scratch):
     # Made-up line keys and updates.
     def feed(*rows):
