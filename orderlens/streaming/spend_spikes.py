@@ -7,12 +7,14 @@ number and sum before the newest export, and the totals of that export's orders.
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from decimal import Decimal
 from typing import Any
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -27,6 +29,9 @@ _SPIKE = ("customer_id string, order_id string, exported_at timestamp_ntz, order
 ARRIVAL = ["customer_id", "order_id", "exported_at"]
 THRESHOLD_PCT = 200
 
+# Spark also starts the processor in a Python process that may not find this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class SpendSpikes(StatefulProcessor):
     """Arrivals of one customer whose total is a spike against all arrivals so far."""

@@ -3,8 +3,11 @@ equal the batch computation over the full table."""
 
 import datetime
 import os
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -233,6 +236,13 @@ def test_stalled_shipments_in_any_session(spark, data_root, scratch, heap_state)
                    stalled_shipments.STREAM_STALLED_SHIPMENTS_SQL, data_dir) == []
 
 
+@pytest.mark.parametrize("processor", [spend_spikes.SpendSpikes()])
+def test_processors_start_where_the_package_is_missing(processor, tmp_path):
+    load = "import sys, pickle; pickle.load(sys.stdin.buffer).close(); assert 'orderlens' not in sys.modules"
+    elsewhere = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(processor), cwd=tmp_path, env=elsewhere, check=True)
+
+
 def test_line_status_is_merged_into_the_stored_table(spark, scratch):
     # Made-up line keys and updates.
     def feed(*rows):
