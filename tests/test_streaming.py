@@ -236,7 +236,7 @@ def test_stalled_shipments_in_any_session(spark, data_root, scratch, heap_state)
                    stalled_shipments.STREAM_STALLED_SHIPMENTS_SQL, data_dir) == []
 
 
-@pytest.mark.parametrize("processor", [spend_spikes.SpendSpikes()])
+@pytest.mark.parametrize("processor", [spend_spikes.SpendSpikes(), stalled_shipments.StalledShipments(1)])
 def test_processors_start_where_the_package_is_missing(processor, tmp_path):
     load = "import sys, pickle; pickle.load(sys.stdin.buffer).close(); assert 'orderlens' not in sys.modules"
     elsewhere = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
