@@ -5,6 +5,8 @@ level by level: the candidates of level k are built only from frequent sets
 of level k-1 (every (k-1)-subset must be frequent), and a candidate's support
 is counted by joining its items to the baskets -- so no order ever has all of
 its item combinations enumerated, only the candidates it actually contains.
+Orders with the same items are one basket with a weight: an item that most
+orders hold is joined once for each different basket, not for each order.
 """
 
 from __future__ import annotations
@@ -20,16 +22,24 @@ def baskets(transactions: DataFrame, item_col: str) -> DataFrame:
     return transactions.select("order_id", F.col(item_col).alias("item")).distinct()
 
 
-def _pair_counts(basket: DataFrame, keep: DataFrame) -> DataFrame:
+def weighted_baskets(transactions: DataFrame, item_col: str) -> DataFrame:
+    """(basket, item, weight) for each different set of items, weight = orders with exactly that set."""
+    # Wrapped in a struct, a null item stays in its set.
+    sets = (transactions.groupBy("order_id").agg(F.array_sort(F.collect_set(F.struct(F.col(item_col).alias("item")))).alias("items"))
+            .groupBy("items").agg(F.count("*").alias("weight")).withColumn("basket", F.monotonically_increasing_id()))
+    return sets.select("basket", F.explode("items.item").alias("item"), "weight")
+
+
+def _pair_counts(basket: DataFrame, keep: DataFrame, basket_col: str = "order_id") -> DataFrame:
     """Orders per co-occurring pair (a < b) of the items in ``keep``.
 
     Pairs come only from orders that hold both items, and only among the
     kept (frequent) items of each order.
     """
     kept = basket.join(keep, "item")
-    left, right = (kept.select("order_id", F.col("item").alias(name)) for name in ("a", "b"))
-    return (left.join(right, "order_id").where(F.col("a") < F.col("b"))
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders")))
+    left, right = kept.withColumnRenamed("item", "a"), kept.select(basket_col, F.col("item").alias("b"))
+    return (left.join(right, basket_col).where(F.col("a") < F.col("b"))
+            .groupBy("a", "b").agg((F.sum("weight") if "weight" in basket.columns else F.count("*")).alias("orders")))
 
 
 def _candidates(frequent: DataFrame, k: int) -> DataFrame:
@@ -50,9 +60,9 @@ def _candidates(frequent: DataFrame, k: int) -> DataFrame:
 def _count(candidates: DataFrame, basket: DataFrame, k: int) -> DataFrame:
     """Orders containing every item of each candidate."""
     cand_items = candidates.select("items", F.explode("items").alias("item"))
-    hits = cand_items.join(basket, "item").groupBy("items", "order_id") \
-        .agg(F.count(F.lit(1)).alias("_m"))
-    return hits.filter(F.col("_m") == k).groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
+    hits = cand_items.join(basket, "item").groupBy("items", "basket") \
+        .agg(F.count(F.lit(1)).alias("_m"), F.first("weight").alias("weight"))
+    return hits.filter(F.col("_m") == k).groupBy("items").agg(F.sum("weight").alias("orders"))
 
 
 def frequent_itemsets(transactions: DataFrame, item_col: str = "category",
@@ -61,17 +71,17 @@ def frequent_itemsets(transactions: DataFrame, item_col: str = "category",
 
     Columns: items (sorted array), size, orders, support.
     """
-    basket = materialized(baskets(transactions, item_col))
-    n_orders = basket.select("order_id").distinct().count()
+    basket = materialized(weighted_baskets(transactions, item_col))
+    n_orders = basket.dropDuplicates(["basket"]).agg(F.sum("weight")).first()[0] or 0
     threshold = min_support * n_orders
-    level = (basket.groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
+    level = (basket.groupBy("item").agg(F.sum("weight").alias("orders"))
              .filter(F.col("orders") >= threshold)
              .select(F.array("item").alias("items"), "orders"))
     level = materialized(level)
     levels = [level]
     if max_size is None or max_size >= 2:
         keep = level.select(F.col("items")[0].alias("item"))
-        level = materialized(_pair_counts(basket, keep).filter(F.col("orders") >= threshold)
+        level = materialized(_pair_counts(basket, keep, "basket").filter(F.col("orders") >= threshold)
                              .select(F.array("a", "b").alias("items"), "orders"))
         levels.append(level)
     k = 3

@@ -46,6 +46,14 @@ def test_itemsets_on_made_up_baskets(spark):
                    ("b", "c"): 20, ("a", "b", "c"): 20}
 
 
+def test_orders_with_the_same_items_are_one_basket(spark):
+    # Made-up baskets: 50 orders, two different sets.
+    rows = [(f"o{i}", c) for i in range(50) for c in (["a", "b", "a"] if i % 5 else ["b"])]
+    found = itemsets.weighted_baskets(spark.createDataFrame(rows, "order_id string, category string"), "category").collect()
+    assert sorted((r["item"], r["weight"]) for r in found) == [("a", 40), ("b", 10), ("b", 40)]
+    assert len({r["basket"] for r in found}) == 2
+
+
 def test_top_pairs_with_threshold_lowering(spark):
     # Made-up baskets where the best pairs involve rare items only.
     rows = []
