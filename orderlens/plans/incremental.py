@@ -72,9 +72,13 @@ def _merged(frames: list[DataFrame]) -> DataFrame:
 
 def _customer_totals(lines: DataFrame, new_orders: DataFrame, stored: list[DataFrame]) -> DataFrame:
     """Totals with the first known country, state and city and the row that named each."""
+    # A customer has few places, so few rows are left to compare as records of row and name.
+    placed = lines.groupBy("customer_id", *PLACES.values()).agg(
+        F.min("row_order").alias("row_order"), F.max("date").alias("last_date"),
+        F.sum("total_amount").cast("decimal(28,4)").alias("monetary"))
     firsts = [F.when(F.col(column).isNotNull(), F.struct("row_order", F.col(column).alias("value"))).alias(place)
               for place, column in PLACES.items()]
-    new = lines.select("customer_id", F.col("date").alias("last_date"), F.col("total_amount").alias("monetary"), *firsts)
+    new = placed.select("customer_id", "last_date", "monetary", *firsts)
     return _merged([new, new_orders, *stored]).groupBy("customer_id").agg(
         F.max("last_date").alias("last_date"), F.sum("orders").alias("orders"),
         F.sum("monetary").cast("decimal(28,4)").alias("monetary"), *[F.min(place).alias(place) for place in PLACES])
