@@ -14,6 +14,9 @@ both sides of a size limit can be compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -30,7 +33,7 @@ BLOCK_TEXTS = 512
 # The shared random bits repeat after this many steps.
 BIT_STEPS = 1 << 12
 # Characters whose walks a task takes together.
-BATCH_CHARS = 16_000_000
+BATCH_CHARS = 8_000_000
 _LEVELS = 36
 
 _random = np.random.default_rng(11)
@@ -103,19 +106,54 @@ def print_of(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def walk(texts: pa.Array) -> pa.Array:
-        prints: list[str] = []
-        waiting, chars = [], 0
-        for _, some in slices(texts):
-            waiting += some
-            chars += sum(map(len, some))
-            if chars > BATCH_CHARS:
-                prints += walk_prints(waiting)
-                waiting, chars = [], 0
-        return pa.array(prints + (walk_prints(waiting) if waiting else []), pa.string())
+        return pa.concat_arrays([pa.array([], pa.string()), *(
+            pa.array(prints, pa.string()) for [prints] in _prints_together(texts))])
 
     return walk(text)
 
 
+def _prints_together(*columns: pa.Array) -> Iterator[list[list[str]]]:
+    """The fingerprints of each column's texts, for some rows at a time.  A text that
+    several of these rows or columns hold is walked once."""
+    waiting: list[list[str]] = [[] for _ in columns]
+    chars = 0
+    for some in zip(*map(slices, columns)):
+        for texts, (_, added) in zip(waiting, some):
+            texts += added
+            chars += sum(map(len, added))
+        if chars > BATCH_CHARS:
+            yield _walked_once(waiting)
+            waiting, chars = [[] for _ in columns], 0
+    if waiting[0]:
+        yield _walked_once(waiting)
+
+
+def _walked_once(columns: list[list[str]]) -> list[list[str]]:
+    different = list(dict.fromkeys(chain.from_iterable(columns)))
+    prints = dict(zip(different, walk_prints(different)))
+    return [[prints[text] for text in texts] for texts in columns]
+
+
+def compared(text: Column | str, *others: Column | str) -> Column:
+    """A struct of ``fingerprint``, that of a text, and ``others``, which holds for each
+    of the other texts its ``fingerprint`` and ``likeness`` to the first.
+
+    The same as ``print_of`` and ``likeness``, but a row goes to Python and back only
+    once, and a text that also stands in a neighbouring row is not walked again.
+    """
+    kind = pa.struct([("fingerprint", pa.string()), ("others", pa.list_(pa.struct([
+        ("fingerprint", pa.string()), ("likeness", pa.float64())])))])
+
+    @F.arrow_udf("fingerprint string, others array<struct<fingerprint: string, likeness: double>>")
+    def compare(*texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], kind), *(
+            pa.array([{"fingerprint": one, "others": [{"fingerprint": other, "likeness": agreement(one, other)}
+                                                      for other in rest]} for one, *rest in zip(*prints)], kind)
+            for prints in _prints_together(*texts))])
+
+    return compare(text, *others)
+
+
 def likeness(one: Column, other: Column) -> Column:
     """Share of kept places at which two fingerprints agree, from 0 to 1.  Places
     past the end of both texts do not count; texts whose lengths are too far

@@ -93,6 +93,19 @@ def test_prints_tell_edited_texts_from_others():
     assert np.median(near) > 0.8 and max(apart) < 0.35
 
 
+def test_compared_prints_are_those_of_single_texts(spark, monkeypatch):
+    monkeypatch.setattr(edit_prints, "BATCH_CHARS", 500)
+    rng = random.Random(7)
+    # Made-up texts, some of them repeated, empty or null.
+    texts = [None, "", "a", *("".join(rng.choice("abcdé ") for _ in range(rng.randrange(400))) for _ in range(150))]
+    rows = [(i, rng.choice(texts), rng.choice(texts), rng.choice(texts)) for i in range(300)]
+    found = (spark.createDataFrame(rows, "id int, a string, b string, c string").coalesce(1)
+             .select("id", edit_prints.compared("a", "b", "c").alias("prints")).collect())
+    prints = dict(zip(texts, edit_prints.walk_prints([text or "" for text in texts])))
+    assert {r["id"]: r["prints"] for r in found} == {
+        i: (prints[a], [(prints[x], edit_prints.agreement(prints[a], prints[x])) for x in others]) for i, a, *others in rows}
+
+
 def test_near_pairs_are_verified(spark, odd_docs):
     docs = edit_prints.fingerprint(odd_docs.where("length(text) < 100 or text is null"))
     pairs = {(r["doc_id"], r["near_id"]): r["edits"] for r in edit_prints.near_pairs(docs, 2).collect()}

@@ -4,8 +4,10 @@ import os
 import subprocess
 import sys
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from orderlens import session
 from orderlens.functions.parse import coerce_quantity
 from orderlens.sources.feed import read_feed_csv
 
@@ -35,3 +37,17 @@ def test_quantities_are_truncated_not_rounded(spark):
     values = {"2.9999999": 2, "-1.9999999": -1, "1.0": 1, "few": 0, None: 0, "1e1": 10}
     rows = spark.createDataFrame([(v,) for v in values], "q string").select("q", coerce_quantity(F.col("q")).alias("n"))
     assert {r["q"]: r["n"] for r in rows.collect()} == values
+
+
+def test_long_texts_go_to_python_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    own = spark.newSession()
+    session.limit_batches(own)
+    texts = own.range(0, 6000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    assert texts.select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0] < 1.1 * session.BATCH_BYTES
+    own.conf.set(session.BATCH_LIMIT, "1m")
+    session.limit_batches(own)
+    assert own.conf.get(session.BATCH_LIMIT) == "1m"
