@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected
 from orderlens.llm.frames import text_slices, without
-from orderlens.session import materialized
+from orderlens.session import limit_batches, materialized
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(3, 4)
@@ -184,6 +184,7 @@ def _text_key(text: str) -> Column:
 def _grouped(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     """(text_key, n_shingles, component_id, first_text) of every text; first_text is the
     key of a text that has the component's smallest doc_id."""
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _text_key(text).alias("text_key"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     sets = materialized(rows.mapInArrow(_measure, "doc_id bigint, text_key binary, set_key bigint, n_shingles bigint"),

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.frames import slices, without
-from orderlens.session import materialized
+from orderlens.session import limit_batches, materialized
 
 # Labelled documents that a model is fitted on at most.
 TRAINING_ROWS = 20_000
@@ -79,6 +79,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
     terms enter the model.  Without examples of
     both labels there is nothing to learn, and no model.
     """
+    limit_batches(docs.sparkSession)
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
               .groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).cast("double").alias("label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(rows))
@@ -116,6 +117,7 @@ def score(docs: DataFrame, model: PipelineModel | None, text: str = "text") -> D
     Without a model every score is 0.  A null text counts as empty.  Repeated
     rows are kept, and an existing ``toxicity`` column is replaced.
     """
+    limit_batches(docs.sparkSession)
     docs = without(docs, "toxicity")
     if model is None:
         return docs.withColumn("toxicity", F.lit(0.0))

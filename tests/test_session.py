@@ -48,6 +48,8 @@ def test_long_texts_go_to_python_in_small_batches(spark):
     session.limit_batches(own)
     texts = own.range(0, 6000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
     assert texts.select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0] < 1.1 * session.BATCH_BYTES
+    session.limit_batches(own, 5 << 20)
+    assert own.conf.get(session.BATCH_LIMIT) == str(5 << 20)
     own.conf.set(session.BATCH_LIMIT, "1m")
     session.limit_batches(own)
     assert own.conf.get(session.BATCH_LIMIT) == "1m"
