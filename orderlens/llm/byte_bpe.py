@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.frames import text_slices, with_column, without
+from orderlens.session import limit_batches
 
 # The split pattern that belongs to the vocabulary's rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -58,6 +59,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
     text.  Repeated rows are kept, and an existing ``token_ids`` is replaced.
     The result does not depend on ``chunk_chars`` or ``overlap_chars``.
     """
+    limit_batches(docs.sparkSession)
     docs = without(docs, "token_ids", "text_key")
     is_long = F.coalesce(F.char_length(text) > chunk_chars, F.lit(False))
     short = _encode_whole(docs.where(~is_long), ranks, text)
@@ -71,10 +73,11 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that a ``token_ids`` column stands for; null stays null."""
 
     @F.pandas_udf("binary")
-    def to_bytes(batch: pd.Series) -> pd.Series:
+    def to_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = encoding(ranks)
-        return batch.map(lambda x: None if x is None
-                         else known.decode_bytes(np.frombuffer(x, "<u4").tolist()))
+        for batch in batches:
+            yield batch.map(lambda x: None if x is None
+                            else known.decode_bytes(np.frombuffer(x, "<u4").tolist()))
 
     return to_bytes(ids)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm import byte_bpe, jobs, packing, token_counts
-from orderlens.session import shared_dir
+from orderlens.session import BATCH_BYTES, BATCH_LIMIT, shared_dir
 
 
 def test_counts_match_the_library_and_later_runs_encode_nothing(spark, odd_docs, tokenizers_dir, scratch):
@@ -48,6 +48,12 @@ def test_chunked_encoding_is_that_of_the_whole_text(odd_docs, tokenizers_dir, ch
         assert bytes(row["bytes"]) == text.encode()
 
 
+def test_texts_are_encoded_in_small_batches(spark):
+    own = spark.newSession()
+    byte_bpe.encode(own.createDataFrame([(1, "word")], "doc_id bigint, text string"), {})
+    assert own.conf.get(BATCH_LIMIT) == str(BATCH_BYTES)
+
+
 def test_packed_pieces_hold_every_token_once(odd_docs, odd_texts, tokenizers_dir):
     model = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(model)
