@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import string
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -33,7 +32,7 @@ WINDOW = 1024
 # Words whose ids a worker remembers.
 REMEMBERED_WORDS = 400_000
 # Python splits words at these, the tokenizer does not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Marks that may follow a word; an apostrophe can belong to it.
 MARKS = string.punctuation.replace("'", "")
 
@@ -63,14 +62,15 @@ class WordEncoder:
         self._learn({words[i] for words, _, i in missing})
         for words, ids, i in missing:
             ids[i] = self.known[words[i]]
-        return [self.ids(text) if SEPARATORS.search(text) else b"".join(ids) for text, ids in zip(texts, found)]
+        return [self.ids(text) if any(map(text.__contains__, SEPARATORS)) else b"".join(ids) for text, ids in zip(texts, found)]
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words.  Letters and the marks after them are encoded
         apart, as the tokenizer does, and all new letter words in one call."""
         stems = {word: word.rstrip(MARKS) for word in words}
         # Lower case can end a word with a combining mark, which the tokenizer joins to the marks after it.
-        plain = [stem for stem in set(stems.values()).difference(self.known) if stem.isalpha() and _stays_letters(stem)]
+        letters = {stem for stem in set(stems.values()) if stem.isalpha() and _stays_letters(stem)}
+        plain = list(letters.difference(self.known))
         ids = self.ids(" ".join(plain))
         ends = (4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 4).tolist()
         if len(ends) == len(plain):  # one word, one word end
@@ -78,7 +78,7 @@ class WordEncoder:
         for word, stem in stems.items():
             if word not in self.known:
                 marks = word[len(stem):]
-                if stem.isalpha() and stem in self.known and _stays_letters(stem):
+                if stem in letters and stem in self.known:
                     if marks not in self.known:
                         self.known[marks] = self.ids(marks)
                     self.known[word] = self.known[stem] + self.known[marks]
@@ -145,13 +145,14 @@ class Packer:
             return
         pieces = self.waiting
         sizes = np.array([(length, 1, self.loss(e, s, length)) for e, s, length in pieces], "f8")
+        shares = sizes / self.limits
         free = np.ones(len(pieces), bool)
         while free.sum() > leave and (not leave or sizes[free, 0].sum() >= self.limits[0]):
             room, offset = self.limits.copy(), 0
             while True:
-                fits = free & (sizes <= room).all(axis=1)
-                if fits.any():
-                    i = int(np.argmax(np.where(fits, (sizes / self.limits) @ (room / self.limits), -1)))
+                fits = free & (sizes[:, 0] <= room[0]) & (sizes[:, 1] <= room[1]) & (sizes[:, 2] <= room[2])
+                i = int(np.argmax(np.where(fits, shares @ (room / self.limits), -1)))
+                if fits[i]:
                     length = pieces[i][2]
                 elif free.any():
                     i = int(np.argmax(np.where(free, sizes[:, 0], -1)))
@@ -169,6 +170,7 @@ class Packer:
                 else:
                     pieces[i] = (example, start + length, whole - length)
                     sizes[i] = (whole - length, 1, self.loss(*pieces[i]))
+                    shares[i] = sizes[i] / self.limits
             self.sequence += 1
         self.waiting = [piece for piece, waits in zip(pieces, free) if waits]
 
