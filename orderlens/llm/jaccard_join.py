@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected
-from orderlens.llm.frames import text_slices, without
+from orderlens.llm.frames import lean, lean_group, text_slices, without
 from orderlens.session import limit_batches, materialized
 
 SHINGLE_WORDS = 5
@@ -56,7 +56,7 @@ _DIGITS = np.random.default_rng(6).integers(0, 1 << 63, 256, np.uint64) * np.uin
 _DIGITS[65:91] = _DIGITS[97:123]
 _DIGITS[[9, 10, 11, 12, 13, 32]] = 0
 _BASE = 0x9E3779B97F4A7C15
-_POWERS, _INVERSES = (np.cumprod(np.array([1] + [base] * ((1 << 20) - 1), np.uint64))
+_POWERS, _INVERSES = (np.cumprod(np.array([1] + [base] * ((1 << 17) - 1), np.uint64))
                       for base in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
@@ -187,7 +187,7 @@ def _grouped(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     limit_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _text_key(text).alias("text_key"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sets = materialized(rows.mapInArrow(_measure, "doc_id bigint, text_key binary, set_key bigint, n_shingles bigint"),
+    sets = materialized(rows.mapInArrow(lean(_measure), "doc_id bigint, text_key binary, set_key bigint, n_shingles bigint"),
                         "sets")
     links = connected(_links(rows, sets))
 
@@ -238,7 +238,7 @@ def _links(rows: DataFrame, sets: DataFrame) -> DataFrame:
         dealt = F.broadcast(dealt)
     texts = rows.join(dealt, rows["doc_id"].eqNullSafe(dealt["doc_id"]) & (rows["text_key"] == dealt["text_key"]))
     return (texts.select("text", "task", "low", "high", "shared")
-            .groupBy("shared", "task", "low", "high").applyInPandas(_verify, "a bigint, b bigint"))
+            .groupBy("shared", "task", "low", "high").applyInPandas(lean_group(_verify), "a bigint, b bigint"))
 
 
 def _verify(group: pd.DataFrame) -> pd.DataFrame:
@@ -273,10 +273,10 @@ def _candidates(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b) pairs of set keys whose components hold every pair of similar sets."""
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     parts = total // TASK_SUBSETS + 1
-    filed = rows.select("text").mapInArrow(_file(parts), "part int, key binary, owner binary, spare binary")
-    common = filed.groupBy("part").applyInArrow(_count(parts), "part int, owner binary, spare binary, cost binary, "
+    filed = rows.select("text").mapInArrow(lean(_file(parts)), "part int, key binary, owner binary, spare binary")
+    common = filed.groupBy("part").applyInArrow(lean_group(_count(parts)), "part int, owner binary, spare binary, cost binary, "
                                                                "first binary")
-    return common.groupBy("part").applyInArrow(_choose, "a bigint, b bigint").distinct()
+    return common.groupBy("part").applyInArrow(lean_group(_choose), "a bigint, b bigint").distinct()
 
 
 def _dealt(part: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:

@@ -10,7 +10,6 @@ sequence of a task is partly empty.
 
 from __future__ import annotations
 
-import functools
 import os
 import string
 import unicodedata
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.frames import text_slices
+from orderlens.llm.frames import remembered, text_slices
 
 MAX_TOKENS = 4096
 MAX_SEGMENTS = 128
@@ -90,12 +89,11 @@ def _stays_letters(word: str) -> bool:
     return word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha()
 
 
-@functools.lru_cache(maxsize=1)
 def word_encoder(model: str) -> WordEncoder:
     """The encoder of a worker, which outlives a task.  Spark runs a task on every
     core already, so the tokenizer gets no threads of its own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(model)
+    return remembered(WordEncoder, model)
 
 
 def tokeniser(model_file: str, end_id: int) -> Callable[[list[str]], list[bytes]]:

@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.frames import slices, without
+from orderlens.llm.frames import remembered, slices, without
 from orderlens.session import limit_batches, materialized
 
 # Labelled documents that a model is fitted on at most.
@@ -42,9 +42,8 @@ REMEMBERED_WORDS = 30_000
 WORD = re.compile(r"[^\W_]+")
 
 
-@functools.lru_cache(maxsize=1)
 def _word_terms(kept: frozenset[str] | None) -> Callable[[str], tuple[str, ...]]:
-    """The hashes of a word and its beginnings.  Lives as long as its worker."""
+    """The hashes of a word and its beginnings."""
     @functools.lru_cache(maxsize=REMEMBERED_WORDS)
     def of_word(word: str) -> tuple[str, ...]:
         own = {word, *("^" + word[:n] for n in BEGINNINGS)}
@@ -60,7 +59,7 @@ def terms(text: Column, kept: frozenset[str] | None = None) -> Column:
 
     @F.arrow_udf("array<string>")
     def find(texts: pa.Array) -> pa.Array:
-        of_word = _word_terms(kept)
+        of_word = remembered(_word_terms, kept)
         # A few texts at a time: the terms of a whole batch are many times as large in Python as in Arrow.
         kind = pa.list_(pa.string())
         return pa.concat_arrays([pa.array([], kind), *(

@@ -3,6 +3,7 @@
 import collections
 import os
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm import byte_bpe, jobs, packing, token_counts
+from orderlens.llm import byte_bpe, jobs, packing, token_counts, toxicity
+from orderlens.llm.frames import remembered
 from orderlens.session import BATCH_BYTES, BATCH_LIMIT, shared_dir
 
 
@@ -107,3 +109,13 @@ def test_word_ids_do_not_depend_on_earlier_texts(tokenizers_dir):
     for word in words:  # made-up words, each alone and then before a mark
         for text in (word, word + rng.choice(",.!?") + " next"):
             assert encoder.encode([text]) == [encoder.ids(text)]
+
+
+def test_a_worker_forgets_the_words_of_an_earlier_job(tokenizers_dir):
+    with open(os.path.join(tokenizers_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    encoder = packing.word_encoder(model)
+    assert packing.word_encoder(model) is encoder
+    encoder = weakref.ref(encoder)
+    remembered(toxicity._word_terms, None)
+    assert encoder() is None
